@@ -1,0 +1,27 @@
+"""Left-join per-entity parts onto an entity spine and fill defaults."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def assemble(spine: DataFrame, parts: Sequence[tuple[DataFrame, Sequence[str]]],
+             defaults: Mapping[str, object] | None = None) -> DataFrame:
+    """Left-join each ``(part, join_keys)`` onto ``spine`` so inactive entities survive.
+
+    Each part must be unique on its join keys, so the spine's row count is
+    kept.  ``defaults`` replaces NULL in the named columns after the joins,
+    in one projection.
+    """
+    out = spine
+    for part, keys in parts:
+        out = out.join(part, list(keys), "left")
+    if defaults:
+        out = out.select(*[
+            F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults else F.col(c)
+            for c in out.columns
+        ])
+    return out
