@@ -17,7 +17,7 @@ def paid_installment_ratio(age_days: ColumnOrName, duration: ColumnOrName) -> Co
     """
     age = _col(age_days).cast("double")
     dur = _col(duration).cast("double")
-    ratio = F.least(age / F.lit(30.0), dur) / dur
+    ratio = F.try_divide(F.least(age / F.lit(30.0), dur), dur)
     return (
         F.when(age.isNull() | dur.isNull(), F.lit(None).cast("double"))
         .when(dur == 0, F.lit(0.0))

@@ -108,7 +108,7 @@ def account_features(tables: TypedTables, as_of_dates, days: int = WINDOW_DAYS,
         "account_id", "feature_date",
         F.col("txn_count").alias("account_txn_count_30d"),
         F.col("amount_sum").alias("account_txn_amount_sum_30d"),
-        (F.col("balance_sum") / F.col("balance_days")).alias("account_avg_balance_30d"),
+        F.try_divide("balance_sum", "balance_days").alias("account_avg_balance_30d"),
     )
     orders = standing_order_totals(tables).withColumnRenamed("order_amount", "account_standing_order_amount_sum")
     out = assemble(spine, [(acts, ["account_id", "feature_date"]), (orders, ["account_id"])])
@@ -227,11 +227,11 @@ def customer_features(tables: TypedTables, as_of_dates, days: int = WINDOW_DAYS,
         F.when(n_cards > 0, 1).otherwise(0).cast("long").alias("customer_has_card_flag"),
         n_cards.alias("customer_num_cards"),
         days_between(fd, F.to_date("last_issued")).alias("customer_card_recency_days"),
-        F.coalesce(F.col("balance_sum") / F.col("balance_days"), zero_d).alias("customer_avg_account_balance_30d"),
+        F.coalesce(F.try_divide("balance_sum", "balance_days"), zero_d).alias("customer_avg_account_balance_30d"),
         F.coalesce("customer_max_account_balance_30d", zero_d).alias("customer_max_account_balance_30d"),
         F.coalesce("customer_total_txn_count_30d", zero_l).cast("long").alias("customer_total_txn_count_30d"),
         F.coalesce("customer_total_txn_amount_30d", zero_d).alias("customer_total_txn_amount_30d"),
-        F.coalesce(F.col("customer_total_txn_amount_30d") / F.col("n_amounts"), zero_d).alias("customer_avg_txn_amount_30d"),
+        F.coalesce(F.try_divide("customer_total_txn_amount_30d", "n_amounts"), zero_d).alias("customer_avg_txn_amount_30d"),
         credit.alias("customer_credit_txn_amount_30d"),
         debit.alias("customer_debit_txn_amount_30d"),
         (credit - debit).alias("customer_net_cashflow_30d"),

@@ -39,7 +39,7 @@ def loan_actual_repayment(spark: SparkSession, base: str, as_of=defaults.AS_OF)
         "loan_id", paid.alias("paid_amount"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_payments"),
         F.when(F.col("amount").isNull() | (F.col("amount") == 0), F.lit(None).cast("double"))
-        .otherwise(paid / F.col("amount")).alias("paid_share"),
+        .otherwise(F.try_divide(paid, F.col("amount"))).alias("paid_share"),
         F.when(age.isNotNull(), expected).cast("long").alias("expected_payments"),
     )
 
