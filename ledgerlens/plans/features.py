@@ -21,7 +21,6 @@ from ledgerlens.functions.codes import BankCodes
 from ledgerlens.functions.dates import as_date, days_between
 from ledgerlens.functions.loans import paid_installment_ratio
 from ledgerlens.functions.people import age_years, birth_date
-from ledgerlens.operators.assemble import assemble
 from ledgerlens.operators.bridge import holder_bridge
 from ledgerlens.operators.windows import as_of_span, assign_as_of, with_as_of
 from ledgerlens.plans.ledger import daily_activity
@@ -91,6 +90,14 @@ def standing_order_totals(tables: TypedTables) -> DataFrame:
     return tables.standing_order.groupBy("account_id").agg(F.sum("amount").alias("order_amount"))
 
 
+def _stack(parts: Sequence[DataFrame]) -> DataFrame:
+    """Union frames that each fill some columns; missing columns become NULL."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
 def account_features(tables: TypedTables, as_of_dates, days: int = WINDOW_DAYS,
                      activity: DataFrame | None = None) -> DataFrame:
     """One row per account row and as-of date.
@@ -100,25 +107,29 @@ def account_features(tables: TypedTables, as_of_dates, days: int = WINDOW_DAYS,
     ``account_txn_amount_sum_30d``, ``account_avg_balance_30d`` (mean over
     window days with postings of the closing balance) and
     ``account_standing_order_amount_sum``.  No activity gives 0.
+
+    Window activity and standing orders are stacked and reduced in one
+    aggregation keyed like the spine, so the spine needs a single join.
     """
     ds = _dates(as_of_dates)
     act = activity if activity is not None else window_activity(tables, ds, days)
+    orders = with_as_of(standing_order_totals(tables), ds)
+    facts = _stack([
+        act.select("account_id", "feature_date", "txn_count", "amount_sum", "balance_sum", "balance_days"),
+        orders.select("account_id", "feature_date", "order_amount"),
+    ]).groupBy("account_id", "feature_date").agg(
+        F.sum("txn_count").alias("txn_count"), F.sum("amount_sum").alias("amount_sum"),
+        F.sum("balance_sum").alias("balance_sum"), F.sum("balance_days").alias("balance_days"),
+        F.sum("order_amount").alias("order_amount"))
     spine = with_as_of(tables.account.select("account_id", "opened_date"), ds)
-    acts = act.select(
-        "account_id", "feature_date",
-        F.col("txn_count").alias("account_txn_count_30d"),
-        F.col("amount_sum").alias("account_txn_amount_sum_30d"),
-        F.try_divide("balance_sum", "balance_days").alias("account_avg_balance_30d"),
-    )
-    orders = standing_order_totals(tables).withColumnRenamed("order_amount", "account_standing_order_amount_sum")
-    out = assemble(spine, [(acts, ["account_id", "feature_date"]), (orders, ["account_id"])])
+    out = spine.join(facts, ["account_id", "feature_date"], "left")
     return out.select(
         "account_id", "feature_date",
         days_between("feature_date", "opened_date").alias("account_tenure_days"),
-        F.coalesce("account_txn_count_30d", F.lit(0)).cast("long").alias("account_txn_count_30d"),
-        F.coalesce("account_txn_amount_sum_30d", F.lit(0.0)).alias("account_txn_amount_sum_30d"),
-        F.coalesce("account_avg_balance_30d", F.lit(0.0)).alias("account_avg_balance_30d"),
-        F.coalesce("account_standing_order_amount_sum", F.lit(0.0)).alias("account_standing_order_amount_sum"),
+        F.coalesce("txn_count", F.lit(0)).cast("long").alias("account_txn_count_30d"),
+        F.coalesce("amount_sum", F.lit(0.0)).alias("account_txn_amount_sum_30d"),
+        F.coalesce(F.try_divide("balance_sum", "balance_days"), F.lit(0.0)).alias("account_avg_balance_30d"),
+        F.coalesce("order_amount", F.lit(0.0)).alias("account_standing_order_amount_sum"),
     )
 
 
@@ -142,11 +153,17 @@ def customer_features(tables: TypedTables, as_of_dates, days: int = WINDOW_DAYS,
                       activity: DataFrame | None = None) -> DataFrame:
     """One row per client row and as-of date with the 20 client features.
 
-    Links are the distinct (client, account) pairs of ``disp``; every
-    account-level fact is reduced per account and then given in full to each
-    linked client.  With ``exclude_future`` nothing dated after the as-of date
-    counts: accounts opened later (or with an unknown opening) leave the
-    client's links, and later or undated cards and loans are ignored.
+    Links are the distinct (client, account) pairs of ``disp``.  Account
+    facts (window activity, active loans, standing orders) are stacked and
+    reduced to one row per (account, date), crossed over the links once, and
+    stacked again with the link roles and card holdings for a single
+    aggregation per (client, date); the client spine then needs one join.
+    A shared account counts in full for each holder.
+
+    With ``exclude_future`` nothing dated after the as-of date counts:
+    accounts opened later (or with an unknown opening) leave the client's
+    links for every feature, and later or undated cards and loans are
+    ignored.
     """
     ds = _dates(as_of_dates)
     fd = F.col("feature_date")
@@ -156,87 +173,76 @@ def customer_features(tables: TypedTables, as_of_dates, days: int = WINDOW_DAYS,
     if exclude_future:
         links = links.filter(F.col("opened_date") <= fd)
 
-    roles = links.groupBy("client_id", "feature_date").agg(
-        F.count(F.lit(1)).alias("customer_num_accounts"),
-        F.sum(F.col("is_owner").cast("long")).alias("customer_num_owner_accounts"),
-        F.sum(F.col("is_disponent").cast("long")).alias("customer_num_disponent_accounts"),
-        F.min("opened_date").alias("first_opened"),
-    )
-
-    # Cards reach clients through their own dispositions.
-    cards = tables.disp.select("disp_id", "client_id", "account_id").join(
-        tables.card.select("card_id", "disp_id", "issued"), "disp_id", "inner")
-    cards = with_as_of(cards, ds)
+    act = activity if activity is not None else window_activity(tables, ds, days, codes)
+    loans = with_as_of(tables.loan.filter(F.col("status").isin(*codes.active_loan_statuses)), ds)
+    if exclude_future:
+        loans = loans.filter(F.col("start_date") <= fd)
+    # loan_id is unique, so per-account loan counts add up to distinct loans per client.
+    account_facts = _stack([
+        act.select("account_id", "feature_date", "balance_sum", "balance_days", "balance_max", "txn_count",
+                   "n_amounts", "amount_sum", "credit_amount", "debit_amount", "salary_amount"),
+        loans.select("account_id", "feature_date", F.lit(1).cast("long").alias("n_loans"),
+                     F.col("amount").alias("loan_amount")),
+        with_as_of(standing_order_totals(tables), ds).select("account_id", "feature_date", "order_amount"),
+    ]).groupBy("account_id", "feature_date").agg(
+        *[F.sum(c).alias(c) for c in ("balance_sum", "balance_days", "txn_count", "n_amounts", "amount_sum",
+                                       "credit_amount", "debit_amount", "salary_amount", "n_loans",
+                                       "loan_amount", "order_amount")],
+        F.max("balance_max").alias("balance_max"))
+    attributed = account_facts.join(links.select("client_id", "account_id", "feature_date"),
+                                    ["account_id", "feature_date"], "inner").drop("account_id")
+
+    # Cards reach clients through their own dispositions; card_id and disp_id are unique.
+    cards = with_as_of(tables.disp.select("disp_id", "client_id", "account_id").join(
+        tables.card.select("card_id", "disp_id", "issued"), "disp_id", "inner"), ds)
     if exclude_future:
         cards = cards.filter(F.to_date("issued") <= fd).join(
             links.select("client_id", "account_id", "feature_date"),
             ["client_id", "account_id", "feature_date"], "left_semi")
-    card_part = cards.groupBy("client_id", "feature_date").agg(
-        F.count_distinct("card_id").alias("customer_num_cards"),
-        F.max("issued").alias("last_issued"),
-    )
 
-    act = activity if activity is not None else window_activity(tables, ds, days, codes)
-    flows = act.join(links.select("client_id", "account_id", "feature_date"),
-                     ["account_id", "feature_date"], "inner")
-    flow_part = flows.groupBy("client_id", "feature_date").agg(
-        F.sum("balance_sum").alias("balance_sum"),
-        F.sum("balance_days").alias("balance_days"),
-        F.max("balance_max").alias("customer_max_account_balance_30d"),
-        F.sum("txn_count").alias("customer_total_txn_count_30d"),
-        F.sum("n_amounts").alias("n_amounts"),
-        F.sum("amount_sum").alias("customer_total_txn_amount_30d"),
-        F.sum("credit_amount").alias("customer_credit_txn_amount_30d"),
-        F.sum("debit_amount").alias("customer_debit_txn_amount_30d"),
-        F.sum("salary_amount").alias("customer_salary_inflow_30d"),
-    )
-
-    loans = tables.loan.filter(F.col("status").isin(*codes.active_loan_statuses))
-    if exclude_future:
-        loans = with_as_of(loans, ds).filter(F.col("start_date") <= fd)
-        loan_keys = ["account_id", "feature_date"]
-    else:
-        loan_keys = ["account_id"]
-    loan_acc = loans.groupBy(*loan_keys).agg(
-        F.count_distinct("loan_id").alias("n_loans"), F.sum("amount").alias("loan_amount"))
-    loan_part = loan_acc.join(links.select("client_id", "account_id", "feature_date"), loan_keys, "inner") \
-        .groupBy("client_id", "feature_date").agg(
-            F.sum("n_loans").alias("customer_loan_count_active"),
-            F.sum("loan_amount").alias("customer_total_loan_amount_active"))
-
-    order_part = standing_order_totals(tables).join(
-        links.select("client_id", "account_id", "feature_date"), "account_id", "inner") \
-        .groupBy("client_id", "feature_date").agg(
-            F.sum("order_amount").alias("customer_standing_order_amount_monthly"))
+    stacked = _stack([
+        links.select("client_id", "feature_date", F.lit(1).cast("long").alias("n_links"),
+                     F.col("is_owner").cast("long").alias("n_owner"),
+                     F.col("is_disponent").cast("long").alias("n_disponent"), "opened_date"),
+        cards.select("client_id", "feature_date", "card_id", "issued"),
+        attributed,
+    ])
+    per_client = stacked.groupBy("client_id", "feature_date").agg(
+        F.sum("n_links").alias("n_links"), F.sum("n_owner").alias("n_owner"),
+        F.sum("n_disponent").alias("n_disponent"), F.min("opened_date").alias("first_opened"),
+        F.count("card_id").alias("n_cards"), F.max("issued").alias("last_issued"),
+        *[F.sum(c).alias(c) for c in ("balance_sum", "balance_days", "txn_count", "n_amounts", "amount_sum",
+                                       "credit_amount", "debit_amount", "salary_amount", "n_loans",
+                                       "loan_amount", "order_amount")],
+        F.max("balance_max").alias("balance_max"))
 
     spine = with_as_of(tables.client.select("client_id", "birth_number"), ds)
-    key = ["client_id", "feature_date"]
-    out = assemble(spine, [(roles, key), (card_part, key), (flow_part, key), (loan_part, key), (order_part, key)])
+    out = spine.join(per_client, ["client_id", "feature_date"], "left")
 
     zero_l, zero_d = F.lit(0).cast("long"), F.lit(0.0)
-    n_cards = F.coalesce("customer_num_cards", zero_l)
-    credit = F.coalesce("customer_credit_txn_amount_30d", zero_d)
-    debit = F.coalesce("customer_debit_txn_amount_30d", zero_d)
+    n_cards = F.coalesce("n_cards", zero_l)
+    credit = F.coalesce("credit_amount", zero_d)
+    debit = F.coalesce("debit_amount", zero_d)
     return out.select(
         "client_id", "feature_date",
         age_years(birth_date("birth_number", month_offset=None), fd).alias("customer_age_years"),
         days_between(fd, "first_opened").alias("customer_tenure_days"),
-        F.coalesce("customer_num_accounts", zero_l).alias("customer_num_accounts"),
-        F.coalesce("customer_num_owner_accounts", zero_l).alias("customer_num_owner_accounts"),
-        F.coalesce("customer_num_disponent_accounts", zero_l).alias("customer_num_disponent_accounts"),
+        F.coalesce("n_links", zero_l).alias("customer_num_accounts"),
+        F.coalesce("n_owner", zero_l).alias("customer_num_owner_accounts"),
+        F.coalesce("n_disponent", zero_l).alias("customer_num_disponent_accounts"),
         F.when(n_cards > 0, 1).otherwise(0).cast("long").alias("customer_has_card_flag"),
         n_cards.alias("customer_num_cards"),
         days_between(fd, F.to_date("last_issued")).alias("customer_card_recency_days"),
         F.coalesce(F.try_divide("balance_sum", "balance_days"), zero_d).alias("customer_avg_account_balance_30d"),
-        F.coalesce("customer_max_account_balance_30d", zero_d).alias("customer_max_account_balance_30d"),
-        F.coalesce("customer_total_txn_count_30d", zero_l).cast("long").alias("customer_total_txn_count_30d"),
-        F.coalesce("customer_total_txn_amount_30d", zero_d).alias("customer_total_txn_amount_30d"),
-        F.coalesce(F.try_divide("customer_total_txn_amount_30d", "n_amounts"), zero_d).alias("customer_avg_txn_amount_30d"),
+        F.coalesce("balance_max", zero_d).alias("customer_max_account_balance_30d"),
+        F.coalesce("txn_count", zero_l).cast("long").alias("customer_total_txn_count_30d"),
+        F.coalesce("amount_sum", zero_d).alias("customer_total_txn_amount_30d"),
+        F.coalesce(F.try_divide("amount_sum", "n_amounts"), zero_d).alias("customer_avg_txn_amount_30d"),
         credit.alias("customer_credit_txn_amount_30d"),
         debit.alias("customer_debit_txn_amount_30d"),
         (credit - debit).alias("customer_net_cashflow_30d"),
-        F.coalesce("customer_salary_inflow_30d", zero_d).alias("customer_salary_inflow_30d"),
-        F.coalesce("customer_loan_count_active", zero_l).cast("long").alias("customer_loan_count_active"),
-        F.coalesce("customer_total_loan_amount_active", zero_d).alias("customer_total_loan_amount_active"),
-        F.coalesce("customer_standing_order_amount_monthly", zero_d).alias("customer_standing_order_amount_monthly"),
+        F.coalesce("salary_amount", zero_d).alias("customer_salary_inflow_30d"),
+        F.coalesce("n_loans", zero_l).cast("long").alias("customer_loan_count_active"),
+        F.coalesce("loan_amount", zero_d).alias("customer_total_loan_amount_active"),
+        F.coalesce("order_amount", zero_d).alias("customer_standing_order_amount_monthly"),
     )

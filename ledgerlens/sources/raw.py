@@ -71,9 +71,17 @@ def conform_to(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one landing table from ``base`` and conform it to its declared schema."""
-    return conform_to(spark.read.parquet(table_path(base, name)), RAW_SCHEMAS[name])
+def read_raw(spark: SparkSession, base: str, name: str, infer: bool = False) -> DataFrame:
+    """Read one landing table from ``base`` with its declared schema.
+
+    The declared schema is handed to the reader, so no file footer is read
+    to plan the query.  ``infer=True`` reads the file's own schema instead
+    and fails when a declared column is missing.
+    """
+    path = table_path(base, name)
+    if infer:
+        return conform_to(spark.read.parquet(path), RAW_SCHEMAS[name])
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
 class RawTables:
