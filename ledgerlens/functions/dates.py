@@ -27,40 +27,30 @@ def _col(c: ColumnOrName) -> Column:
 def yymmdd_sql(column_sql: str) -> str:
     """SQL text parsing the integer expression ``column_sql`` as ``yyMMdd`` (20yy) into a DATE.
 
-    Components are taken from a value masked into range first, so no
-    branch can raise under ANSI mode whatever order it is evaluated in.
+    ``try_make_timestamp_ntz`` returns NULL for an impossible calendar date,
+    so the expression never raises and stays small: filters on the parsed
+    date are inlined by the optimizer, and a compact expression keeps the
+    generated code small enough to be compiled.
     """
     v = f"CAST({column_sql} AS BIGINT)"
-    in_range = f"({v} BETWEEN 0 AND 999999)"
-    safe = f"(CASE WHEN {in_range} THEN {v} ELSE 10101 END)"
-    year = f"(2000 + CAST({safe} DIV 10000 AS INT))"
-    month = f"CAST(({safe} DIV 100) % 100 AS INT)"
-    day = f"CAST({safe} % 100 AS INT)"
-    first = f"make_date({year}, CASE WHEN {month} BETWEEN 1 AND 12 THEN {month} ELSE 1 END, 1)"
-    ok = f"{in_range} AND {month} BETWEEN 1 AND 12 AND {day} >= 1 AND {day} <= day(last_day({first}))"
-    return f"CASE WHEN {ok} THEN date_add({first}, {day} - 1) END"
+    return (f"CASE WHEN {v} BETWEEN 0 AND 999999 THEN CAST(try_make_timestamp_ntz("
+            f"2000 + {v} DIV 10000, {v} DIV 100 % 100, {v} % 100, 0, 0, 0) AS DATE) END")
 
 
 def parse_yymmdd(c: ColumnOrName) -> Column:
     """Parse a ``yyMMdd`` integer (or digit string) into a DATE, year 20yy.
 
     The value reads as if left-padded with zeros to six digits.  Values
-    outside 0..999999 and impossible calendar dates give NULL.  Pure integer
-    arithmetic, no string formatting or pattern parsing per row; for a
-    column name the expression is handed to Spark as one SQL expression.
+    outside 0..999999 and impossible calendar dates give NULL.  Integer
+    arithmetic only; no string formatting or pattern parsing per row.
     """
     if isinstance(c, str):
         return F.expr(yymmdd_sql(f"`{c}`"))
     v = c.cast("long")
-    in_range = v.between(0, 999999)
-    safe = F.when(in_range, v).otherwise(F.lit(10101))
-    year = (safe / 10000).cast("int") + 2000
-    month = ((safe / 100).cast("int") % 100).cast("int")
-    day = (safe % 100).cast("int")
-    month_ok = month.between(1, 12)
-    first = F.make_date(year, F.when(month_ok, month).otherwise(F.lit(1)), F.lit(1))
-    ok = in_range & month_ok & (day >= 1) & (day <= F.dayofmonth(F.last_day(first)))
-    return F.when(ok, F.date_add(first, day - 1))
+    ts = F.try_make_timestamp_ntz(
+        F.lit(2000) + (v / 10000).cast("long"), (v / 100).cast("long") % 100, v % 100,
+        F.lit(0), F.lit(0), F.lit(0))
+    return F.when(v.between(0, 999999), ts.cast("date"))
 
 
 def normalize_date(df, column: str, new_name: str | None = None):
