@@ -48,23 +48,39 @@ def history_dates(first=defaults.HISTORY_FIRST, last=defaults.HISTORY_LAST) -> l
     return month_ends(first, last)
 
 
+def _clustered(frame: DataFrame, key: str, n_dates: int) -> DataFrame:
+    """Cluster rows by (feature_date, key bucket) so each task writes one date's bucket.
+
+    Keeps the file count near the shuffle partition count instead of
+    tasks times dates, which matters for every later reader of the history.
+    """
+    parts = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    k = max(1, parts // max(n_dates, 1))
+    return frame.repartition(n_dates * k, "feature_date", F.pmod(F.xxhash64(key), F.lit(k)))
+
+
 def backfill(tables: TypedTables, kind: str, dates: Sequence, path: str,
-             dates_per_job: int | None = None) -> list[_dt.date]:
+             dates_per_job: int | None = None, activity: DataFrame | None = None) -> list[_dt.date]:
     """Write the ``kind`` snapshots of ``dates`` that ``path`` does not hold yet.
 
     Committed dates are found from the partition listing, so a stopped
     backfill resumes with the missing dates only.  ``dates_per_job`` bounds
     how many dates one job computes (all by default: one pass over the
-    ledger).  Returns the dates written.
+    ledger).  ``activity`` may carry precomputed window activity covering
+    the dates.  Returns the dates written.
     """
-    builder, _, _ = BUILDERS[kind]
+    builder, key, _ = BUILDERS[kind]
     spark = tables.spark
     have = partition_values(spark, path, "feature_date")
     todo = sorted(as_date(d) for d in dates if as_date(d).isoformat() not in have)
     step = dates_per_job or max(len(todo), 1)
     for i in range(0, len(todo), step):
         chunk = todo[i:i + step]
-        replace_partitions(builder(tables, chunk), path, ["feature_date"])
+        if activity is not None and kind != "loan_features":
+            frame = builder(tables, chunk, activity=activity.filter(F.col("feature_date").isin(*chunk)))
+        else:
+            frame = builder(tables, chunk)
+        replace_partitions(_clustered(frame, key, len(chunk)), path, ["feature_date"])
     return todo
 
 
@@ -81,10 +97,27 @@ def read_history(spark: SparkSession, kind: str, path: str, dates: Sequence | No
 def build_history(spark: SparkSession, base: str, kind: str, dates: Sequence | None = None,
                   path: str | None = None) -> DataFrame:
     """Backfill ``kind`` over ``dates`` (month ends by default) into ``path`` and read it back."""
+    return build_histories(spark, base, [kind], dates, {kind: path} if path else None)[kind]
+
+
+def build_histories(spark: SparkSession, base: str, kinds: Sequence[str], dates: Sequence | None = None,
+                    paths: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """Backfill several snapshot kinds over the same dates and read them back.
+
+    When both client and account histories are built, their trailing-window
+    account activity is computed once and checkpointed.
+    """
     dates = list(dates) if dates is not None else history_dates()
-    path = path or work_path(spark, f"{kind}_history")
-    backfill(typed_tables(spark, base), kind, dates, path)
-    return read_history(spark, kind, path, dates)
+    tables = typed_tables(spark, base)
+    activity = None
+    if {"customer_features", "account_features"} <= set(kinds):
+        activity = window_activity(tables, dates).checkpoint()
+    out = {}
+    for kind in kinds:
+        path = (paths or {}).get(kind) or work_path(spark, f"{kind}_history")
+        backfill(tables, kind, dates, path, activity=activity)
+        out[kind] = read_history(spark, kind, path, dates)
+    return out
 
 
 def account_feature_history(spark: SparkSession, base: str) -> DataFrame:
