@@ -8,6 +8,7 @@ write, so a missing input never leaves a half-ingested catalog.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.sources.delimited import read_delimited
 from ledgerlens.sources.raw import BANK_TABLES, RAW_SCHEMAS, conform_to, table_path
 from ledgerlens.sources.store import count_rows, path_exists, replace_table
-from ledgerlens.sources.typed import TYPERS
+from ledgerlens.sources.typed import TYPERS, typed_tables
 
 
 def _source(spark: SparkSession, base: str, name: str, fmt: str) -> str:
@@ -53,3 +54,29 @@ def run_sql(spark: SparkSession, text: str, views: dict[str, DataFrame] | None =
     for name, df in (views or {}).items():
         df.createOrReplaceTempView(name)
     return spark.sql(text, args=args) if args else spark.sql(text)
+
+
+LEDGER_VOLUME_SQL = """
+SELECT date_format(trans_date, 'yyyy-MM') AS month, type, count(*) AS n_rows, sum(amount) AS amount
+FROM ledger
+WHERE trans_date BETWEEN :first AND :last
+GROUP BY 1, 2
+"""
+
+
+def adhoc_sql(spark: SparkSession, base: str, text: str = LEDGER_VOLUME_SQL,
+              args: dict | None = None) -> DataFrame:
+    """Run any Spark SQL over the typed landing tables registered as views.
+
+    Views: ``district``, ``client``, ``account``, ``disp``, ``card``,
+    ``loan``, ``standing_order``, ``feature_request`` and the typed ledger
+    as ``ledger``.  The default text reports monthly ledger volume per
+    transaction type for a parameterised date range.
+    """
+    tt = typed_tables(spark, base)
+    views = {n: tt[n] for n in ("district", "client", "account", "disp", "card", "loan", "standing_order",
+                                 "feature_request")}
+    views["ledger"] = tt.trans
+    if args is None and text is LEDGER_VOLUME_SQL:
+        args = {"first": _dt.date(2023, 1, 1), "last": _dt.date(2025, 12, 31)}
+    return run_sql(spark, text, views, args)
