@@ -13,9 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.codes import CREDIT, DEBIT, TRANS_TYPES, WITHDRAWAL
+from ledgerlens.functions.codes import CREDIT, DEBIT, WITHDRAWAL
 from ledgerlens.functions.dates import as_date, month_key
-from ledgerlens.operators.windows import trailing
 from ledgerlens.plans import defaults
 from ledgerlens.plans.ledger import account_daily_summary, daily_activity, latest_daily_balance, unique_trans
 from ledgerlens.sources.typed import typed_tables
@@ -182,24 +181,23 @@ def balance_chain_check(spark: SparkSession, base: str, tolerance: float = 0.005
     """Postings whose balance does not follow from the previous balance and amount.
 
     Rows are ordered per account by (date, id).  The previous row is found
-    inside each account-month, and the first row of a month takes the
-    previous month's last balance from a per-month summary, so no task ever
-    holds more than one account-month of ledger rows.
+    inside each account-day, and the first row of a day takes the last
+    balance of the account's previous posting day from a per-day summary, so
+    no task ever sorts more than one account-day of ledger rows and the
+    cross-day window runs over an account's posting days only.
     """
     t = (
         unique_trans(typed_tables(spark, base))
         .filter(F.col("trans_date").isNotNull() & F.col("amount").isNotNull())
-        .withColumn("mk", F.year("trans_date") * 12 + F.month("trans_date"))
     )
-    order = F.struct("trans_date", "trans_id")
-    in_month = Window.partitionBy("account_id", "mk").orderBy("trans_date", "trans_id")
-    rows = t.withColumn("prev_in_month", F.lag("balance").over(in_month))
-    month_last = t.groupBy("account_id", "mk").agg(F.max_by("balance", order).alias("last_balance"))
-    carry = month_last.withColumn(
-        "carry_in", F.lag("last_balance").over(Window.partitionBy("account_id").orderBy("mk"))
-    ).select("account_id", "mk", "carry_in")
-    chained = rows.join(carry, ["account_id", "mk"], "inner").withColumn(
-        "previous_balance", F.coalesce("prev_in_month", "carry_in"))
+    in_day = Window.partitionBy("account_id", "trans_date").orderBy("trans_id")
+    rows = t.withColumn("prev_in_day", F.lag("balance").over(in_day))
+    day_last = t.groupBy("account_id", "trans_date").agg(F.max_by("balance", "trans_id").alias("last_balance"))
+    carry = day_last.withColumn(
+        "carry_in", F.lag("last_balance").over(Window.partitionBy("account_id").orderBy("trans_date"))
+    ).select("account_id", "trans_date", "carry_in")
+    chained = rows.join(carry, ["account_id", "trans_date"], "inner").withColumn(
+        "previous_balance", F.coalesce("prev_in_day", "carry_in"))
     expected = F.when(F.col("type") == CREDIT, F.col("previous_balance") + F.col("amount")) \
         .otherwise(F.col("previous_balance") - F.col("amount"))
     return (
@@ -336,5 +334,3 @@ def approx_distinct_partners(spark: SparkSession, base: str, rsd: float = 0.01)
     return t.groupBy("account_id").agg(
         F.approx_count_distinct(F.struct("bank", "account"), rsd).cast("long").alias("distinct_partners"))
 
-
-KNOWN_TRANS_TYPES = TRANS_TYPES

@@ -3,8 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
-
 from ledgerlens.operators.asof import as_of_join
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.operators.windows import assign_as_of, latest_per_key
