@@ -108,21 +108,24 @@ def account_features(tables: TypedTables, as_of_dates, days: int = WINDOW_DAYS,
     window days with postings of the closing balance) and
     ``account_standing_order_amount_sum``.  No activity gives 0.
 
-    Window activity and standing orders are stacked and reduced in one
-    aggregation keyed like the spine, so the spine needs a single join.
+    The account rows, window activity and standing orders are stacked and
+    reduced in one aggregation per (account, date); no join is needed.
+    Account ids are unique, so each account row gives one output row.
     """
     ds = _dates(as_of_dates)
     act = activity if activity is not None else window_activity(tables, ds, days)
     orders = with_as_of(standing_order_totals(tables), ds)
-    facts = _stack([
+    spine = with_as_of(tables.account.select("account_id", "opened_date"), ds)
+    out = _stack([
+        spine.select("account_id", "feature_date", "opened_date", F.lit(True).alias("_row")),
         act.select("account_id", "feature_date", "txn_count", "amount_sum", "balance_sum", "balance_days"),
         orders.select("account_id", "feature_date", "order_amount"),
     ]).groupBy("account_id", "feature_date").agg(
+        F.max("_row").alias("_row"), F.max("opened_date").alias("opened_date"),
         F.sum("txn_count").alias("txn_count"), F.sum("amount_sum").alias("amount_sum"),
         F.sum("balance_sum").alias("balance_sum"), F.sum("balance_days").alias("balance_days"),
-        F.sum("order_amount").alias("order_amount"))
-    spine = with_as_of(tables.account.select("account_id", "opened_date"), ds)
-    out = spine.join(facts, ["account_id", "feature_date"], "left")
+        F.sum("order_amount").alias("order_amount"),
+    ).filter(F.col("_row"))
     return out.select(
         "account_id", "feature_date",
         days_between("feature_date", "opened_date").alias("account_tenure_days"),
@@ -156,8 +159,9 @@ def customer_features(tables: TypedTables, as_of_dates, days: int = WINDOW_DAYS,
     Links are the distinct (client, account) pairs of ``disp``.  Account
     facts (window activity, active loans, standing orders) are stacked and
     reduced to one row per (account, date), crossed over the links once, and
-    stacked again with the link roles and card holdings for a single
-    aggregation per (client, date); the client spine then needs one join.
+    stacked again with the client rows, link roles and card holdings for a
+    single aggregation per (client, date).  Client ids are unique, so each
+    client row gives one output row.
     A shared account counts in full for each holder.
 
     With ``exclude_future`` nothing dated after the as-of date counts:
@@ -200,24 +204,24 @@ def customer_features(tables: TypedTables, as_of_dates, days: int = WINDOW_DAYS,
             links.select("client_id", "account_id", "feature_date"),
             ["client_id", "account_id", "feature_date"], "left_semi")
 
+    spine = with_as_of(tables.client.select("client_id", "birth_number"), ds)
     stacked = _stack([
+        spine.select("client_id", "feature_date", "birth_number", F.lit(True).alias("_row")),
         links.select("client_id", "feature_date", F.lit(1).cast("long").alias("n_links"),
                      F.col("is_owner").cast("long").alias("n_owner"),
                      F.col("is_disponent").cast("long").alias("n_disponent"), "opened_date"),
         cards.select("client_id", "feature_date", "card_id", "issued"),
         attributed,
     ])
-    per_client = stacked.groupBy("client_id", "feature_date").agg(
+    out = stacked.groupBy("client_id", "feature_date").agg(
+        F.max("_row").alias("_row"), F.max("birth_number").alias("birth_number"),
         F.sum("n_links").alias("n_links"), F.sum("n_owner").alias("n_owner"),
         F.sum("n_disponent").alias("n_disponent"), F.min("opened_date").alias("first_opened"),
         F.count("card_id").alias("n_cards"), F.max("issued").alias("last_issued"),
         *[F.sum(c).alias(c) for c in ("balance_sum", "balance_days", "txn_count", "n_amounts", "amount_sum",
                                        "credit_amount", "debit_amount", "salary_amount", "n_loans",
                                        "loan_amount", "order_amount")],
-        F.max("balance_max").alias("balance_max"))
-
-    spine = with_as_of(tables.client.select("client_id", "birth_number"), ds)
-    out = spine.join(per_client, ["client_id", "feature_date"], "left")
+        F.max("balance_max").alias("balance_max")).filter(F.col("_row"))
 
     zero_l, zero_d = F.lit(0).cast("long"), F.lit(0.0)
     n_cards = F.coalesce("n_cards", zero_l)

@@ -12,10 +12,10 @@ FEAT_SCHEMA = "k long, t timestamp_ntz, v long"
 REQ_SCHEMA = "rid long, k long, ts timestamp_ntz"
 
 
-def _join(spark, feats, reqs, ttl=TTL):
+def _join(spark, feats, reqs, ttl=TTL, day_snapshots=False):
     f = spark.createDataFrame(feats, FEAT_SCHEMA)
     r = spark.createDataFrame(reqs, REQ_SCHEMA)
-    out = as_of_join(r, f, "k", "ts", "t", fields=["v"], ttl=ttl)
+    out = as_of_join(r, f, "k", "ts", "t", fields=["v"], ttl=ttl, day_snapshots=day_snapshots)
     return sorted((row["rid"], row["v"]) for row in out.collect())
 
 
@@ -29,6 +29,7 @@ def test_as_of_join_ttl_edges(spark):
         (4, 1, dt.datetime(2024, 1, 31, 0, 0, 1)),
     ]
     assert _join(spark, feats, reqs) == [(1, None), (2, 5), (3, 5), (4, None)]
+    assert _join(spark, feats, reqs, day_snapshots=True) == [(1, None), (2, 5), (3, 5), (4, None)]
 
 
 def test_as_of_join_newer_null_wins(spark):
@@ -68,6 +69,9 @@ def test_as_of_join_matches_brute_force(spark):
         cands = [(t, v) for fk, t, v in feats if k is not None and ts is not None and fk == k and t <= ts]
         want_nottl.append((rid, max(cands)[1] if cands else None))
     assert got_nottl == sorted(want_nottl)
+    # feature times above are midnights, one per key and day: the day-snapshot path must agree
+    assert _join(spark, feats, reqs, day_snapshots=True) == sorted(want)
+    assert _join(spark, feats, reqs, ttl=None, day_snapshots=True) == sorted(want_nottl)
 
 
 def test_latest_per_key_takes_numerically_largest(spark):
