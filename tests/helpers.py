@@ -1,4 +1,4 @@
-"""Test helpers: run reference SQL on DuckDB and compare frames."""
+"""Test helpers: run expected-result SQL on DuckDB and compare frames."""
 
 from __future__ import annotations
 
