@@ -24,7 +24,7 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def yymmdd_sql(column_sql: str) -> str:
+def yymmdd_sql(column_sql: str, century_pivot: int | None = None) -> str:
     """SQL text parsing the integer expression ``column_sql`` as ``yyMMdd`` (20yy) into a DATE.
 
     ``try_make_timestamp_ntz`` returns NULL for an impossible calendar date,
@@ -33,22 +33,28 @@ def yymmdd_sql(column_sql: str) -> str:
     generated code small enough to be compiled.
     """
     v = f"CAST({column_sql} AS BIGINT)"
+    yy = f"{v} DIV 10000"
+    century = "2000" if century_pivot is None else f"CASE WHEN {yy} >= {int(century_pivot)} THEN 1900 ELSE 2000 END"
     return (f"CASE WHEN {v} BETWEEN 0 AND 999999 THEN CAST(try_make_timestamp_ntz("
-            f"2000 + {v} DIV 10000, {v} DIV 100 % 100, {v} % 100, 0, 0, 0) AS DATE) END")
+            f"{century} + {yy}, {v} DIV 100 % 100, {v} % 100, 0, 0, 0) AS DATE) END")
 
 
-def parse_yymmdd(c: ColumnOrName) -> Column:
+def parse_yymmdd(c: ColumnOrName, century_pivot: int | None = None) -> Column:
     """Parse a ``yyMMdd`` integer (or digit string) into a DATE, year 20yy.
 
     The value reads as if left-padded with zeros to six digits.  Values
-    outside 0..999999 and impossible calendar dates give NULL.  Integer
-    arithmetic only; no string formatting or pattern parsing per row.
+    outside 0..999999 and impossible calendar dates give NULL.  With
+    ``century_pivot``, two-digit years at or above the pivot are 19yy.
+    Integer arithmetic only; no string formatting or pattern parsing per row.
     """
     if isinstance(c, str):
-        return F.expr(yymmdd_sql(f"`{c}`"))
+        return F.expr(yymmdd_sql(f"`{c}`", century_pivot))
     v = c.cast("long")
+    yy = (v / 10000).cast("long")
+    century = F.lit(2000) if century_pivot is None else \
+        F.when(yy >= century_pivot, F.lit(1900)).otherwise(F.lit(2000))
     ts = F.try_make_timestamp_ntz(
-        F.lit(2000) + (v / 10000).cast("long"), (v / 100).cast("long") % 100, v % 100,
+        century + yy, (v / 100).cast("long") % 100, v % 100,
         F.lit(0), F.lit(0), F.lit(0))
     return F.when(v.between(0, 999999), ts.cast("date"))
 

@@ -33,18 +33,23 @@ def write_delimited(df: DataFrame, path: str, quote_all: bool = True) -> None:
     )
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, multiline: bool = True,
+STAMP_FORMAT = "yyMMdd HH:mm:ss"
+
+
+def read_delimited(spark: SparkSession, path: str, schema: StructType | None, multiline: bool = True,
                    mode: str = "PERMISSIVE") -> DataFrame:
     """Read delimited text under ``path`` with an explicit ``schema``.
 
     ``multiline`` lets a quoted field span lines; each file is then read by
     one task, so parallelism comes from the number of files.  Unreadable
-    values become NULL in permissive mode.
+    values become NULL in permissive mode.  ``schema=None`` infers types
+    (an extra pass over the files) with ``yyMMdd HH:mm:ss`` stamps; prefer
+    a declared schema for production loads.
     """
-    return (
-        spark.read.schema(schema)
-        .options(**DELIMITED_OPTIONS)
-        .option("multiLine", str(multiline).lower())
+    reader = spark.read.options(**DELIMITED_OPTIONS).option("multiLine", str(multiline).lower()) \
         .option("mode", mode)
-        .csv(path)
-    )
+    if schema is None:
+        reader = reader.option("inferSchema", "true").option("timestampFormat", STAMP_FORMAT)
+    else:
+        reader = reader.schema(schema)
+    return reader.csv(path)

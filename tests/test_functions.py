@@ -20,6 +20,13 @@ def test_parse_yymmdd_cases(spark):
     assert got[None] is None and got[-1] is None and got[1000000] is None
 
 
+def test_parse_yymmdd_century_pivot(spark):
+    df = spark.createDataFrame([(930101,), (50312,)], "d int")
+    by_name = [r[0] for r in df.select(parse_yymmdd("d", century_pivot=54)).collect()]
+    by_col = [r[0] for r in df.select(parse_yymmdd(F.col("d"), century_pivot=54)).collect()]
+    assert by_name == by_col == [dt.date(1993, 1, 1), dt.date(2005, 3, 12)]
+
+
 def test_parse_yymmdd_matches_pattern_parser_on_every_value(spark):
     t = spark.range(-3, 1000003).select(F.col("id").cast("int").alias("d"))
     ref = F.when(F.col("d").between(0, 999999),

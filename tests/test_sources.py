@@ -28,6 +28,16 @@ def test_delimited_round_trip_keeps_odd_values(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_delimited_inference_reads_question_marks_as_null(spark):
+    # Made-up district-like rows where '?' marks a missing number.
+    df = spark.createDataFrame([(1, "?", 2.5), (2, "7", None)], "a1 int, a15 string, a12 double")
+    path = work_path(spark, "text")
+    write_delimited(df, path, quote_all=False)
+    back = read_delimited(spark, path, None)
+    assert dict(back.dtypes)["a15"] == "int"
+    assert sorted(tuple(r) for r in back.collect()) == [(1, None, 2.5), (2, 7, None)]
+
+
 def test_ingest_checks_every_source_before_writing(spark):
     folder = landing(spark)
     import os
