@@ -135,15 +135,19 @@ def loan_feature_history(spark: SparkSession, base: str) -> DataFrame:
     return build_history(spark, base, "loan_features")
 
 
-def publish(tables: TypedTables, as_of, root: str) -> DataFrame:
+def publish(tables: TypedTables, as_of, root: str, validate: bool = True) -> DataFrame:
     """Build the three snapshots for one as-of date and write each under ``root``.
 
     The trailing-window account activity is computed once, checkpointed,
-    and shared by the client and account tables.  Each table is partitioned
-    by ``feature_date`` and only the as-of partition is replaced.  Returns
-    (table_name, feature_date, rows_written) counted from the written
-    partitions.
+    and shared by the client and account tables.  With ``validate`` the
+    account and loan snapshots are checked against their rules first and
+    nothing is written when any rule is violated.  Each table is
+    partitioned by ``feature_date`` and only the as-of partition is
+    replaced.  Returns (table_name, feature_date, rows_written) counted from
+    the written partitions.
     """
+    from ledgerlens.plans.quality import assert_publishable, validate_features
+
     spark = tables.spark
     d = as_date(as_of)
     activity = window_activity(tables, [d]).checkpoint()
@@ -152,6 +156,8 @@ def publish(tables: TypedTables, as_of, root: str) -> DataFrame:
         "account_features": account_features(tables, [d], activity=activity),
         "loan_features": loan_features(tables, [d]),
     }
+    if validate:
+        assert_publishable(validate_features(frames["account_features"], frames["loan_features"]))
     counts = []
     for name, frame in frames.items():
         path = f"{root.rstrip('/')}/{name}"

@@ -68,3 +68,35 @@ def test_training_rows_never_see_later_snapshots(spark, tables):
     assert matched.filter(F.col("feature_date").cast("timestamp_ntz") > F.col("event_timestamp")).count() == 0
     assert matched.filter(F.col("feature_date").cast("timestamp_ntz")
                           < F.col("event_timestamp") - F.expr("INTERVAL 30 DAYS")).count() == 0
+
+
+def test_rule_violations_block_publishing(spark, tables):
+    from ledgerlens.plans.quality import assert_publishable, validate_features
+
+    acc = account_features(tables, [dt.date(2025, 11, 30)])
+    loans = tables.loan.select("loan_id").withColumn("loan_paid_installment_ratio", F.lit(1.5))
+    clean = validate_features(acc, loans.withColumn("loan_paid_installment_ratio", F.lit(0.5)))
+    assert_publishable(clean)
+    # A snapshot delivered twice repeats every key; a ratio above one breaks the loan rule.
+    report = validate_features(acc.unionByName(acc), loans)
+    got = {(r["table_name"], r["rule"]): r["violations"] for r in report.collect()}
+    assert got[("account_features", "key_repeated")] == 2 * acc.count()
+    assert got[("loan_features", "ratio_above_one")] == loans.count()
+    with pytest.raises(ValueError):
+        assert_publishable(report)
+
+
+def test_later_ledger_rows_never_change_earlier_answers(spark, sf0001):
+    from ledgerlens.plans.retrieval import daily_balance_features
+
+    cut = dt.datetime(2024, 9, 1)
+    full = typed_tables(spark, sf0001)
+    req = full.feature_request.filter(F.col("event_timestamp") < F.lit(cut)).select(
+        "request_id", "account_id", "event_timestamp")
+    feats = daily_balance_features(full)
+    early = feats.filter(F.col("feature_time") < F.lit(cut))
+    a = as_of_join(req, feats, "account_id", "event_timestamp", "feature_time", fields=["balance"],
+                   ttl=dt.timedelta(days=30), day_snapshots=True)
+    b = as_of_join(req, early, "account_id", "event_timestamp", "feature_time", fields=["balance"],
+                   ttl=dt.timedelta(days=30), day_snapshots=True)
+    assert sorted(a.collect()) == sorted(b.collect())
