@@ -73,10 +73,12 @@ def test_training_rows_never_see_later_snapshots(spark, tables):
 def test_rule_violations_block_publishing(spark, tables):
     from ledgerlens.plans.quality import assert_publishable, validate_features
 
+    from ledgerlens.plans.features import loan_features
+
     acc = account_features(tables, [dt.date(2025, 11, 30)])
-    loans = tables.loan.select("loan_id").withColumn("loan_paid_installment_ratio", F.lit(1.5))
-    clean = validate_features(acc, loans.withColumn("loan_paid_installment_ratio", F.lit(0.5)))
-    assert_publishable(clean)
+    good_loans = loan_features(tables, [dt.date(2025, 11, 30)])
+    assert_publishable(validate_features(acc, good_loans))
+    loans = good_loans.withColumn("loan_paid_installment_ratio", F.lit(1.5))
     # A snapshot delivered twice repeats every key; a ratio above one breaks the loan rule.
     report = validate_features(acc.unionByName(acc), loans)
     got = {(r["table_name"], r["rule"]): r["violations"] for r in report.collect()}
