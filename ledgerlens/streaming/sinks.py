@@ -57,3 +57,14 @@ class ChangelogTable:
         df = self.spark.read.parquet(self.path)
         cols = list(columns) if columns else [c for c in df.columns if c != BATCH_COLUMN]
         return latest_per_key(df, self.keys, BATCH_COLUMN, [*cols, BATCH_COLUMN]).select(*cols)
+
+    def compact(self, new_path: str) -> "ChangelogTable":
+        """Write the current rows as batch 0 of a new changelog at ``new_path`` and return it.
+
+        Readers of the compacted table no longer resolve old batches.  The
+        table being read is left untouched; switching writers to the new
+        path (and retiring the old one) is the caller's decision.
+        """
+        compacted = ChangelogTable(self.spark, new_path, self.keys)
+        compacted.write_batch(self.read(), 0)
+        return compacted

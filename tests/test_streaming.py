@@ -68,3 +68,19 @@ class _Dedup:
     @property
     def trans(self):
         return self._t.trans.dropDuplicates(["trans_id"])
+
+
+def test_changelog_merge_is_idempotent_and_compacts(spark):
+    from ledgerlens.plans.ledger_maintenance import upsert_ledger
+    from ledgerlens.sources.store import work_path
+
+    base = spark.createDataFrame([(1, 10.0), (2, 20.0), (3, 30.0)], "trans_id long, amount double")
+    batch = spark.createDataFrame([(2, 21.0), (4, 40.0), (4, 40.0)], "trans_id long, amount double")
+    table = ChangelogTable(spark, work_path(spark, "ledger"), ["trans_id"])
+    table.write_batch(base, 0)
+    upsert_ledger(table, batch)
+    once = sorted(table.read().collect())
+    upsert_ledger(table, batch)
+    assert sorted(table.read().collect()) == once == [(1, 10.0), (2, 21.0), (3, 30.0), (4, 40.0)]
+    compacted = table.compact(work_path(spark, "ledger_compacted"))
+    assert sorted(compacted.read().collect()) == once and compacted.next_batch_id() == 1
