@@ -78,12 +78,28 @@ def test_stratified_sample_is_seeded_and_within_bounds(spark, sf001):
     assert abs(kept0 - 0.1 * n0) <= 3 * math.sqrt(0.09 * n0)
 
 
-def test_households_cover_every_linked_client(spark, sf001):
-    rows = cr.household_components(spark, sf001).collect()
-    disp = spark.read.parquet(f"{sf001}/disp.parquet")
-    assert {r["client_id"] for r in rows} == {r[0] for r in disp.select("client_id").distinct().collect()}
-    for r in rows:
-        assert r["household_id"] <= r["client_id"] and r["household_size"] >= 1 and r["n_accounts"] >= 1
+def test_households_match_union_find(spark, sf001):
+    edges = [(r["client_id"], r["account_id"]) for r in
+             spark.read.parquet(f"{sf001}/disp.parquet").select("client_id", "account_id").collect()]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent.setdefault(parent[x], parent[x])
+            x = parent[x]
+        return x
+
+    for c, a in edges:
+        parent[find(("c", c))] = find(("a", a))
+    clients, accounts = {}, {}
+    for c, a in edges:
+        root = find(("c", c))
+        clients.setdefault(root, set()).add(c)
+        accounts.setdefault(root, set()).add(a)
+    want = sorted((c, min(clients[r]), len(clients[r]), len(accounts[r]))
+                  for r in clients for c in clients[r])
+    got = sorted(tuple(r) for r in cr.household_components(spark, sf001).collect())
+    assert got == want
 
 
 def test_default_model_ranks_held_out_requests(spark, sf001):
