@@ -1,9 +1,9 @@
 """Time-window and top-1 operators.
 
-These avoid windows partitioned by a possibly hot key (one account may hold a
-large share of the ledger): top-1 per group is a hash/sort aggregate with
-map-side partial aggregation, and trailing windows are row filters or bounded
-explodes against a short literal list of as-of dates.
+These avoid windows over all rows of a possibly hot key (one account may hold
+a large share of the ledger): top-1 per group is limited inside each map task
+before the shuffle and grouped by bounded keys, and trailing windows are row
+filters or bounded explodes against a short literal list of as-of dates.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import as_date
@@ -61,16 +61,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Column | str,
                    columns: Sequence[str] | None = None) -> DataFrame:
     """The whole row with the largest ``order`` per ``keys`` (top-1 per group).
 
-    Implemented as ``max_by`` over a struct, an aggregate with map-side
-    partial aggregation, so a hot key is reduced inside each map task before
-    the shuffle instead of being sorted in one task.  Rows tied on ``order``
-    must be identical (repeated deliveries) for the result to be determined.
+    A rank-1 filter over a window per key: Spark plans it with a group limit
+    on both sides of the shuffle, so each map task keeps one row per key
+    before anything moves and a hot key is reduced where it is read.  Use it
+    with keys whose groups are bounded (an account-day, a key's snapshot
+    dates or batches).  Rows tied on ``order`` must be identical (repeated
+    deliveries) for the result to be determined.
     """
     cols = list(columns or df.columns)
     order_col = F.col(order) if isinstance(order, str) else order
-    payload = [c for c in cols if c not in keys]
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in payload]), order_col).alias("_row"))
-    return picked.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in payload]).select(*cols)
+    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(order_col.desc())
+    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).select(*cols)
 
 
 def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -39,3 +39,10 @@ def test_window_range_is_pushed_to_the_ledger_scan(spark, sf0001):
 def test_top_k_is_limited_before_the_shuffle(spark, sf0001):
     plan = top_accounts_by_turnover(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_end_of_day_rows_are_limited_before_the_shuffle(spark, sf0001):
+    from ledgerlens.plans.ledger import latest_daily_balance
+
+    plan = _plan(latest_daily_balance(typed_tables(spark, sf0001).trans))
+    assert plan.count("WindowGroupLimit") >= 2
