@@ -9,8 +9,8 @@ plus the slots, not to their product.  Sets agree in a slot with a probability
 equal to their similarity.
 
 Equal texts are first reduced to one.  Signatures are cut into bands, and texts
-that agree in a band are candidates.  Candidates are not paired with each
-other all at once: see ``linked_groups``.
+that agree in a band share a bucket.  Their shingles are then compared exactly,
+without making a row for each pair: see ``linked_groups``.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.frames import chunks, mixed, offsets, stored
@@ -140,65 +140,69 @@ def signatures(docs: DataFrame, id: str, text: str, shingle_words: int, bands: i
     return docs.select(F.col(id), F.col(text).cast("binary")).mapInArrow(sign, schema)
 
 
-def _similar(threshold: float) -> Column:
-    common = F.size(F.array_intersect("a.shingles", "b.shingles"))
-    return common >= threshold * (F.size("a.shingles") + F.size("b.shingles") - common) - 1e-9
+def links_within(starts: np.ndarray, shingles: np.ndarray, threshold: float, first: int) -> list[tuple[int, int]]:
+    """Links that connect all similar sets among the given ones, at most one less than there are sets.
 
-
-def linked_groups(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    Each of the first ``first`` sets is compared with all at once by counting
+    in which sets its shingles occur.  It ends when all sets are connected.
+    """
+    sizes = np.diff(starts)
+    count = len(sizes)
+    _, kind = np.unique(shingles, return_inverse=True)
+    holder = np.repeat(np.arange(count), sizes)[np.argsort(kind, kind="stable")]
+    behind = np.cumsum(np.bincount(kind))
+    group, links = np.arange(count), []
+    for one in range(first):
+        own = kind[starts[one]:starts[one + 1]]
+        low = np.where(own > 0, behind[own - 1], 0)
+        spread = behind[own] - low
+        places = np.arange(spread.sum()) + np.repeat(low - np.cumsum(spread) + spread, spread)
+        common = np.bincount(holder[places], minlength=count)
+        near = common >= threshold * (sizes[one] + sizes - common) - 1e-9
+        for other in np.unique(group[near & (group != group[one])]):
+            links.append((one, int(np.flatnonzero(near & (group == other))[0])))
+            group[group == other] = group[one]
+        if len(links) == count - 1:
+            break
+    return links
+
+
+def linked_groups(members: DataFrame, sets: DataFrame, threshold: float, block_shingles: int = 4_000_000) -> DataFrame:
     """``node, group``: connected groups under all links between texts that share a bucket.
 
-    ``members`` has ``bucket, node, size`` and ``sets`` has ``node, shingles``.
-    Comparing all pairs of a bucket would grow with its square.  Instead some
-    members of each bucket are hubs, which are compared with those members that
-    aren't in their group yet.  A hub then leaves the bucket: all its links
-    there are known or not needed.  A bucket is done when its members are all
-    in one group.  Copies of one text mostly join in the first round; what is
-    left gets four times as many hubs each round.  In the end every two
-    members of a bucket are in one group or were compared, so no link between
-    groups is missed.
+    ``members`` has ``bucket, node`` and ``sets`` has ``node, shingles``.
+    Buckets with a text in common make a cluster, so all links lie within
+    clusters.  A cluster is compared in one task, which returns no more links
+    than it has texts, instead of a row for each pair.  A cluster of more than
+    ``block_shingles`` shingles is cut into blocks, and each two blocks are a
+    task, so every pair is compared however large the cluster is.
     """
     spark = members.sparkSession
-    weight = Window.partitionBy("node")
-    crowd = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
-    members = stored(members.join(crowd, "bucket").withColumn("reach", F.sum("n").over(weight)).drop("n"), "members")
-    # at first, each text meets the most widely matching member of its buckets
-    best = members.groupBy("bucket").agg(F.max(F.struct("reach", (-F.col("node")).alias("node"), "size")).alias("hub"))
-    first = (
-        members.join(best, "bucket").filter(F.col("node") != -F.col("hub.node"))
-        .groupBy("node", "size").agg(F.max("hub").alias("hub"))
-        .select("node", "size", (-F.col("hub.node")).alias("hub"), F.col("hub.size").alias("hub_size"))
+    hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"))
+    spokes = members.join(hubs, "bucket").select("node", "hub").distinct()
+    clusters = connected_components(spark, spokes, "node", "hub", "cluster")
+    sized = stored(sets.join(clusters, "node"), "clusters")
+    blocks = sized.groupBy("cluster").agg(F.ceil(F.sum(F.size("shingles")) / block_shingles).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    paired = (
+        sized.join(blocks, "cluster").withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                (F.col("block") > F.col("other")).alias("second"), "node", "shingles")
     )
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        near = F.least("size", "hub_size") >= threshold * F.greatest("size", "hub_size") - 1e-9
-        pairs = pairs.filter(near).select("node", "hub").distinct()
-        return (
-            pairs.join(sets.alias("a"), "node")
-            .join(sets.withColumnRenamed("node", "hub").alias("b"), "hub")
-            .filter(_similar(threshold)).select("node", "hub")
-        )
-
-    links = stored(verified(first), "links")
-    hubs = 1
-    while True:
-        edges = links.unionByName(links.select(F.col("hub").alias("node"), "hub"))
-        groups = stored(connected_components(spark, edges, "node", "hub", "group"), "groups")
-        open_ = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-        split = open_.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-        open_ = stored(open_.join(split.select("bucket"), "bucket", "left_semi"), "open")
-        if open_.isEmpty():
-            return groups
-        sizes = open_.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("together"))
-        turn = Window.partitionBy("bucket").orderBy("together", F.desc("reach"), "node")
-        chosen = stored(
-            open_.join(sizes, ["bucket", "group"]).withColumn("turn", F.row_number().over(turn)).filter(F.col("turn") <= hubs)
-            .select("bucket", F.col("node").alias("hub"), F.col("size").alias("hub_size"), F.col("group").alias("hub_group")), "hubs")
-        pairs = open_.join(chosen, "bucket").filter(F.col("group") != F.col("hub_group"))
-        links = stored(links.unionByName(verified(pairs)), "links")
-        members = open_.join(chosen.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti").select(
-            "bucket", "node", "size", "reach")
-        hubs *= 4
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("second", "ascending"), ("node", "ascending")]).combine_chunks()
+        nodes, lists = table["node"].to_numpy(), table["shingles"].combine_chunks()
+        starts = offsets(lists.value_lengths().to_pylist())
+        first = len(nodes) - int(np.sum(table["second"].to_numpy()))
+        links = links_within(starts, lists.flatten().to_numpy(), threshold, first)
+        one, other = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"node": nodes[one], "hub": nodes[other]})
+
+    links = stored(paired.groupBy("cluster", "low", "high").applyInArrow(compare, "node long, hub long"), "links")
+    edges = links.unionByName(links.select(F.col("hub").alias("node"), "hub"))
+    return connected_components(spark, edges, "node", "hub", "group")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, bands: int = 25, rows: int = 5,
@@ -217,12 +221,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
     known_first = F.struct(F.col("id").isNull().alias("unknown"), "id", "node")
     leaders = stored(
         texts.groupBy("same").agg(F.min(known_first).alias("first")).select("same", F.col("first.node").alias("leader")), "leaders")
-    distinct = texts.join(leaders.select(F.col("leader").alias("node")), "node", "left_semi")
-    banded = distinct.select("node", F.size("shingles").alias("size"), F.explode("bands").alias("bucket"))
+    leading = leaders.select(F.col("leader").alias("node"))
+    banded = texts.select("node", "bands").join(leading, "node", "left_semi").select("node", F.explode("bands").alias("bucket"))
     crowded = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    members = stored(banded.join(crowded, "bucket"), "candidates")
-    sets = stored(distinct.join(members.select("node").distinct(), "node", "left_semi").select("node", "shingles"), "sets")
-    groups = linked_groups(members.select("bucket", "node", "size"), sets, threshold)
+    members = stored(banded.join(crowded, "bucket", "left_semi"), "candidates")
+    sets = texts.select("node", "shingles").join(members.select("node").distinct(), "node", "left_semi")
+    groups = linked_groups(members, sets, threshold)
     placed = (
         signed.select("node", "id", "same").join(leaders, "same", "left")
         .join(groups.withColumnRenamed("node", "leader"), "leader", "left")
