@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import sys
 import types
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -15,6 +16,18 @@ from ledgerlens.llm.frames import offsets
 _MARKED = re.compile(rb"([a-z]+)([.,;:!?]+)")
 
 
+class _Places(dict):
+    """The place of each word; a new word gets the next one and is noted in ``fresh``."""
+
+    def __init__(self):
+        self.fresh: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.fresh.append(word)
+        place = self[word] = len(self)
+        return place
+
+
 class WordTokenizer:
     """Encodes with a tokenizer that drops white space, lower-cases and never joins text across it.
 
@@ -31,7 +44,7 @@ class WordTokenizer:
         self.clear()
 
     def clear(self) -> None:
-        self.places: dict[bytes, int] = {}
+        self.places = _Places()
         self.starts = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
@@ -41,7 +54,6 @@ class WordTokenizer:
         encoded = self.encoder.encode_batch_fast([p.decode() for p in fresh], add_special_tokens=False)
         ids = dict(zip(fresh, (e.ids for e in encoded)))
         found = [[i for p in ps for i in ids[p]] for ps in parts]
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
         self.starts = np.concatenate((self.starts, self.starts[-1] + offsets(map(len, found))[1:]))
         self.ids = np.concatenate((self.ids, np.fromiter((i for f in found for i in f), np.uint32)))
 
@@ -51,11 +63,11 @@ class WordTokenizer:
             self.clear()
         # capitals would only fill the cache; texts that may spell a special token keep theirs
         split = [(t if b"<|" in t else t.lower()).split() if t else [] for t in texts]
-        known = self.places
-        if missing := {w for words in split for w in words if w not in known}:
-            self._learn(sorted(missing))
         counts = offsets(map(len, split))
-        words = np.fromiter((known[w] for t in split for w in t), np.int64, counts[-1])
+        words = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, counts[-1])
+        if self.places.fresh:
+            self._learn(self.places.fresh)
+            self.places.fresh = []
         lengths = self.starts[words + 1] - self.starts[words]
         ends = np.concatenate(([0], np.cumsum(lengths)))
         starts = ends[counts] + np.arange(len(texts) + 1)
