@@ -21,13 +21,16 @@ def _parts(c: ColumnOrName):
     return ok, yy, mm, dd
 
 
-def birth_date(c: ColumnOrName, century_pivot: int = 54, month_offset: int | None = 50) -> Column:
+def birth_date(c: ColumnOrName, century_pivot: int = 54, month_offset: int | None = 50, trim: bool = True) -> Column:
     """Decode a birth number into a DATE; NULL for anything unreadable.
 
     ``month_offset`` undoes the female month shift; pass ``None`` to read the
-    month as written (months above 12 then give NULL).
+    month as written (months above 12 then give NULL).  Without ``trim``, a
+    number with spaces around it is unreadable.
     """
     ok, yy, mm, dd = _parts(c)
+    if not trim:
+        ok = ok & (F.length(_col(c)) == 6)
     year = F.when(yy >= century_pivot, yy + 1900).otherwise(yy + 2000)
     month = mm if month_offset is None else F.when(mm > month_offset, mm - month_offset).otherwise(mm)
     text = F.format_string("%04d-%02d-%02d", year, month, dd)

@@ -24,7 +24,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, left: str, right
     labels = e.select("l").distinct().select("l", F.col("l").alias("c")).checkpoint()
     while True:
         right_min = e.join(labels, "l").groupBy("r").agg(F.min("c").alias("c"))
-        pushed = e.join(right_min, "r").groupBy("l").agg(F.min("c").alias("c"))
+        pushed = e.join(right_min, "r").groupBy("l").agg(F.min("c").alias("c")).checkpoint()
         hop = pushed.alias("a").join(pushed.alias("b"), F.col("a.c") == F.col("b.l"), "left").select(
             F.col("a.l").alias("l"), F.least(F.col("a.c"), F.coalesce(F.col("b.c"), F.col("a.c"))).alias("c"))
         new = hop.checkpoint()

@@ -44,10 +44,10 @@ orders AS (
 ),
 births AS (
     SELECT client_id,
-           CASE WHEN regexp_full_match(trim(birth_number), '[0-9]{6}') THEN
-               try_strptime(CAST(CASE WHEN CAST(substr(trim(birth_number), 1, 2) AS INT) >= 54 THEN 1900 ELSE 2000 END
-                                 + CAST(substr(trim(birth_number), 1, 2) AS INT) AS VARCHAR)
-                            || substr(trim(birth_number), 3, 4), '%Y%m%d') END AS born
+           CASE WHEN regexp_full_match(birth_number, '[0-9]{6}') THEN
+               try_strptime(CAST(CASE WHEN CAST(substr(birth_number, 1, 2) AS INT) >= 54 THEN 1900 ELSE 2000 END
+                                 + CAST(substr(birth_number, 1, 2) AS INT) AS VARCHAR)
+                            || substr(birth_number, 3, 4), '%Y%m%d') END AS born
     FROM client
 )
 SELECT c.client_id, d.feature_date,

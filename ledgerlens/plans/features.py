@@ -166,8 +166,8 @@ def customer_features(tables: TypedTables, as_of_dates, days: int = WINDOW_DAYS,
 
     With ``exclude_future`` nothing dated after the as-of date counts:
     accounts opened later (or with an unknown opening) leave the client's
-    links for every feature, and later or undated cards and loans are
-    ignored.
+    links, and later or undated cards and loans are ignored.  Other cards
+    count through the client's dispositions, whenever the account opened.
     """
     ds = _dates(as_of_dates)
     fd = F.col("feature_date")
@@ -197,16 +197,15 @@ def customer_features(tables: TypedTables, as_of_dates, days: int = WINDOW_DAYS,
                                     ["account_id", "feature_date"], "inner").drop("account_id")
 
     # Cards reach clients through their own dispositions; card_id and disp_id are unique.
-    cards = with_as_of(tables.disp.select("disp_id", "client_id", "account_id").join(
+    cards = with_as_of(tables.disp.select("disp_id", "client_id").join(
         tables.card.select("card_id", "disp_id", "issued"), "disp_id", "inner"), ds)
     if exclude_future:
-        cards = cards.filter(F.to_date("issued") <= fd).join(
-            links.select("client_id", "account_id", "feature_date"),
-            ["client_id", "account_id", "feature_date"], "left_semi")
+        cards = cards.filter(F.to_date("issued") <= fd)
 
-    spine = with_as_of(tables.client.select("client_id", "birth_number"), ds)
+    born = birth_date("birth_number", month_offset=None, trim=False)
+    spine = with_as_of(tables.client.select("client_id", born.alias("born")), ds)
     stacked = _stack([
-        spine.select("client_id", "feature_date", "birth_number", F.lit(True).alias("_row")),
+        spine.select("client_id", "feature_date", "born", F.lit(True).alias("_row")),
         links.select("client_id", "feature_date", F.lit(1).cast("long").alias("n_links"),
                      F.col("is_owner").cast("long").alias("n_owner"),
                      F.col("is_disponent").cast("long").alias("n_disponent"), "opened_date"),
@@ -214,7 +213,7 @@ def customer_features(tables: TypedTables, as_of_dates, days: int = WINDOW_DAYS,
         attributed,
     ])
     out = stacked.groupBy("client_id", "feature_date").agg(
-        F.max("_row").alias("_row"), F.max("birth_number").alias("birth_number"),
+        F.max("_row").alias("_row"), F.max("born").alias("born"),
         F.sum("n_links").alias("n_links"), F.sum("n_owner").alias("n_owner"),
         F.sum("n_disponent").alias("n_disponent"), F.min("opened_date").alias("first_opened"),
         F.count("card_id").alias("n_cards"), F.max("issued").alias("last_issued"),
@@ -229,7 +228,7 @@ def customer_features(tables: TypedTables, as_of_dates, days: int = WINDOW_DAYS,
     debit = F.coalesce("debit_amount", zero_d)
     return out.select(
         "client_id", "feature_date",
-        age_years(birth_date("birth_number", month_offset=None), fd).alias("customer_age_years"),
+        age_years("born", fd).alias("customer_age_years"),
         days_between(fd, "first_opened").alias("customer_tenure_days"),
         F.coalesce("n_links", zero_l).alias("customer_num_accounts"),
         F.coalesce("n_owner", zero_l).alias("customer_num_owner_accounts"),

@@ -60,22 +60,25 @@ def _clustered(frame: DataFrame, key: str, n_dates: int) -> DataFrame:
 
 
 def backfill(tables: TypedTables, kind: str, dates: Sequence, path: str,
-             dates_per_job: int | None = None, activity: DataFrame | None = None) -> list[_dt.date]:
+             dates_per_job: int = 12, activity: DataFrame | None = None, rebuild: bool = False) -> list[_dt.date]:
     """Write the ``kind`` snapshots of ``dates`` that ``path`` does not hold yet.
 
     Committed dates are found from the partition listing, so a stopped
-    backfill resumes with the missing dates only.  ``dates_per_job`` bounds
-    how many dates one job computes (all by default: one pass over the
-    ledger).  ``activity`` may carry precomputed window activity covering
-    the dates.  Returns the dates written.
+    backfill resumes with the missing dates only.  With ``rebuild`` all
+    ``dates`` are computed again and replace their partitions, for example
+    after the ledger was corrected.  Every ``dates_per_job`` dates are
+    committed together, so a stop loses no more than those.  ``activity`` may
+    carry precomputed window activity covering the dates; otherwise it is
+    computed once for all jobs.  Returns the dates written.
     """
     builder, key, _ = BUILDERS[kind]
     spark = tables.spark
-    have = partition_values(spark, path, "feature_date")
+    have = set() if rebuild else partition_values(spark, path, "feature_date")
     todo = sorted(as_date(d) for d in dates if as_date(d).isoformat() not in have)
-    step = dates_per_job or max(len(todo), 1)
-    for i in range(0, len(todo), step):
-        chunk = todo[i:i + step]
+    if activity is None and kind != "loan_features" and len(todo) > dates_per_job:
+        activity = window_activity(tables, todo).checkpoint()
+    for i in range(0, len(todo), dates_per_job):
+        chunk = todo[i:i + dates_per_job]
         if activity is not None and kind != "loan_features":
             frame = builder(tables, chunk, activity=activity.filter(F.col("feature_date").isin(*chunk)))
         else:
@@ -239,9 +242,10 @@ def incremental_account_features(spark: SparkSession, base: str, table_root: str
                                  as_of=defaults.AS_OF) -> DataFrame:
     """Advance the stored account snapshot table at ``table_root`` to ``as_of``.
 
-    Reads the current version (the snapshot of the day before), merges the
-    recomputed accounts into it and writes the result as the next version,
-    never over the version being read.  When the current version is already
+    Reads the current version, merges the recomputed accounts into it and
+    writes the result as the next version, never over the version being read.
+    Unless the current version is the snapshot of the day before, all accounts
+    are recomputed.  When the current version is already
     at ``as_of`` nothing is written, so a rerun changes nothing.
     """
     d = as_date(as_of)
@@ -250,6 +254,8 @@ def incremental_account_features(spark: SparkSession, base: str, table_root: str
     if current is None:
         raise ValueError(f"no stored snapshot at {table_root}")
     dates = {r[0] for r in current.select("feature_date").distinct().collect()}
-    if dates != {d}:
+    if dates == {d - _dt.timedelta(days=1)}:
         table.write_next(advance_account_snapshot(typed_tables(spark, base), current, d))
+    elif dates != {d}:
+        table.write_next(account_features(typed_tables(spark, base), [d]))
     return table.read().select("account_id", "feature_date", *ACCOUNT_FEATURES)

@@ -9,6 +9,7 @@ storage that every executor can reach.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,17 @@ from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises if the session has none."""
+    """The session's shared checkpoint folder.
+
+    A local session without one gets a fresh temporary folder; a session on a
+    cluster must name storage that every executor can reach.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="checkpoints-")
+        spark.sparkContext.setCheckpointDir(folder)
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return folder.rstrip("/")
@@ -61,15 +69,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
-    """Values of partition ``column`` that hold committed files at ``path``.
+    """Values of partition ``column`` committed at ``path``, from the names of its folders.
 
-    Answered from the file listing alone; no data is read.
+    A write moves a partition's folder here when it commits, so a folder that a
+    stopped write left behind has none.
     """
     if not path_exists(spark, path):
         return set()
-    files = spark.read.parquet(path).inputFiles()
-    pattern = re.compile(rf"/{re.escape(column)}=([^/]+)/")
-    return {m.group(1) for f in files for m in [pattern.search(f)] if m}
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return {name.partition("=")[2] for name in names if name.startswith(f"{column}=")}
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -29,11 +29,14 @@ from ledgerlens.streaming.sinks import ChangelogTable
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of landing table ``name`` arriving in ``folder``."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the files of landing table ``name`` in ``folder``, one Parquet file or a folder of them.
+
+    The path is a pattern, which a stream accepts for a single file too.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def _run(writer, checkpoint: str, sink: str | None = None) -> None:

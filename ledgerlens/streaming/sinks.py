@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.windows import latest_per_key
-from ledgerlens.sources.store import path_exists
+from ledgerlens.sources.store import partition_values
 
 BATCH_COLUMN = "batch_id"
 
@@ -46,11 +46,7 @@ class ChangelogTable:
         return write
 
     def next_batch_id(self) -> int:
-        if not path_exists(self.spark, self.path):
-            return 0
-        files = self.spark.read.parquet(self.path).inputFiles()
-        ids = [int(f.split(f"{BATCH_COLUMN}=")[1].split("/")[0]) for f in files if f"{BATCH_COLUMN}=" in f]
-        return max(ids) + 1 if ids else 0
+        return max(map(int, partition_values(self.spark, self.path, BATCH_COLUMN)), default=-1) + 1
 
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows: per key, the row of the newest batch."""

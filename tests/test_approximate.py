@@ -113,3 +113,20 @@ def test_default_model_ranks_held_out_requests(spark, sf001):
     assert scores.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(scored)
     assert auc >= 0.6
+
+
+def test_default_model_does_not_depend_on_row_order(spark):
+    """Made-up requests in two orders give the same scores for one seed."""
+    import random
+
+    from ledgerlens.plans.analytics import MODEL_FEATURES, fit_default_model, score
+
+    rng = random.Random(5)
+    rows = [(k, k % 2, *[rng.random() + (k % 2) * rng.random() for _ in MODEL_FEATURES]) for k in range(300)]
+    schema = "request_id long, label int, " + ", ".join(f"{c} double" for c in MODEL_FEATURES)
+    scores = []
+    for seed, parts in ((1, 2), (2, 5)):
+        random.Random(seed).shuffle(rows)
+        df = spark.createDataFrame(rows, schema).repartition(parts).selectExpr("*", "timestamp_ntz'2024-01-01' AS event_timestamp")
+        scores.append(sorted(map(tuple, score(fit_default_model(df), df).collect())))
+    assert scores[0] == scores[1]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.asof import as_of_join
 from ledgerlens.operators.latest import materialize
 from ledgerlens.plans.features import ACCOUNT_FEATURES, account_features
-from ledgerlens.plans.history import advance_account_snapshot, backfill, publish, read_history
+from ledgerlens.plans.history import advance_account_snapshot, backfill, incremental_account_features, publish, read_history
 from ledgerlens.sources.store import VersionedTable, partition_values, work_path
 from ledgerlens.sources.typed import typed_tables
 
@@ -102,3 +102,37 @@ def test_later_ledger_rows_never_change_earlier_answers(spark, sf0001):
     b = as_of_join(req, early, "account_id", "event_timestamp", "feature_time", fields=["balance"],
                    ttl=dt.timedelta(days=30), day_snapshots=True)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_rebuild_replaces_only_its_date(spark, tables):
+    """A corrected ledger reaches the history when its date is built again."""
+    path = work_path(spark, "hist")
+    d1, d2 = dt.date(2025, 10, 31), dt.date(2025, 11, 30)
+    backfill(tables, "account_features", [d1, d2], path)
+    first = {r.account_id: r for r in read_history(spark, "account_features", path, [d1]).collect()}
+
+    class Corrected:
+        def __getattr__(self, name):
+            return getattr(tables, name)
+
+        def trans_between(self, low, high):
+            return tables.trans_between(low, high).withColumn("amount", F.col("amount") + 1)
+
+    assert backfill(Corrected(), "account_features", [d2], path) == []
+    assert backfill(Corrected(), "account_features", [d2], path, rebuild=True) == [d2]
+    assert {r.account_id: r for r in read_history(spark, "account_features", path, [d1]).collect()} == first
+    changed = sorted(read_history(spark, "account_features", path, [d2]).collect())
+    assert changed == sorted(account_features(Corrected(), [d2]).collect()) != sorted(account_features(tables, [d2]).collect())
+
+
+def test_backfill_starts_over_a_write_that_never_committed(spark, tables, tmp_path):
+    (tmp_path / ".spark-staging-1").mkdir()
+    (tmp_path / "_temporary").mkdir()
+    assert backfill(tables, "loan_features", [dt.date(2025, 11, 30)], str(tmp_path)) == [dt.date(2025, 11, 30)]
+
+
+def test_incremental_snapshot_over_a_gap_keeps_all_accounts(spark, sf0001, tables):
+    root = work_path(spark, "gap")
+    VersionedTable(spark, root).write_next(account_features(tables, [dt.date(2025, 11, 27)]))
+    got = incremental_account_features(spark, sf0001, root, dt.date(2025, 11, 30))
+    assert sorted(got.collect()) == sorted(account_features(tables, [dt.date(2025, 11, 30)]).collect())

@@ -84,3 +84,16 @@ def test_changelog_merge_is_idempotent_and_compacts(spark):
     assert sorted(table.read().collect()) == once == [(1, 10.0), (2, 21.0), (3, 30.0), (4, 40.0)]
     compacted = table.compact(work_path(spark, "ledger_compacted"))
     assert sorted(compacted.read().collect()) == once and compacted.next_batch_id() == 1
+
+
+def test_streams_read_single_files_and_growing_folders(spark, sf0001):
+    trans = spark.read.schema(RAW_SCHEMAS["trans"]).parquet(f"{sf0001}/trans.parquet")
+    big = trans.filter("type IN ('DEBIT', 'WITHDRAWAL') AND amount >= 1000").select("trans_id").distinct()
+    inbox, work = _landing_dir(), _landing_dir()
+    for k in range(2):
+        trans.filter(F.col("trans_id") % 2 == k).repartition(3).write.mode("append").parquet(f"{inbox}/trans.parquet")
+        ls.large_txn_alert_stream(ls.stream_table(spark, inbox, "trans"), f"{work}/alerts", f"{work}/ck", 1000.0)
+    ls.large_txn_alert_stream(ls.stream_table(spark, sf0001, "trans"), f"{work}/single", f"{work}/ck2", 1000.0)
+    want = sorted(r.trans_id for r in big.collect())
+    for name in ("alerts", "single"):
+        assert sorted(r.trans_id for r in spark.read.parquet(f"{work}/{name}").collect()) == want != []
