@@ -116,9 +116,9 @@ def unit_pairs(docs: DataFrame, units: Units, words: list[bytes]) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["pair", "n"])
 
     rows = docs.select(F.col("text").cast("binary")).mapInArrow(count, "pair long, n long")
-    table = rows.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    table = rows.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(len(units) ** 2, np.int64)
-    pairs[table["pair"].to_numpy(np.int64)] = table["n"].to_numpy(np.int64)
+    pairs[table["pair"].to_numpy()] = table["n"].to_numpy()
     return pairs.reshape(len(units), len(units))
 
 
@@ -191,8 +191,8 @@ def score_texts(docs: DataFrame, training: DataFrame, classes: int = 64, own_uni
     training = training.select(F.col(text).alias("text"))
     counts = stored(vocabulary(training), "vocabulary")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words")).first()
-    head = counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
-    words, seen = [bytes(w) for w in head["word"]], head["n"].to_numpy(np.int64)
+    head = counts.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
+    words, seen = head["word"].to_pylist(), head["n"].to_numpy()
     own = dict.fromkeys([END, *words[:own_units]])
     units = Units({w: k for k, w in enumerate(own)}, tail_units)
     pairs = unit_pairs(training, units, words)

@@ -37,7 +37,7 @@ class WordTokenizer:
     ``plain``, text that spells a special token is encoded as ordinary text.
     """
 
-    def __init__(self, path: str, plain: bool = False, most: int = 2_000_000):
+    def __init__(self, path: str, plain: bool = False, most: int = 800_000):
         self.encoder = Tokenizer.from_file(path)
         self.encoder.encode_special_tokens = plain
         self.most = most
