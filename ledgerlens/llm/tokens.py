@@ -50,9 +50,13 @@ class WordTokenizer:
 
     def _learn(self, words: list[bytes]) -> None:
         parts = [m.groups() if (m := _MARKED.fullmatch(w)) else (w,) for w in words]
-        fresh = list(dict.fromkeys(p for ps in parts for p in ps))
+        learnt, ids = len(self.starts) - 1, {}
+        for part in dict.fromkeys(p for ps in parts for p in ps):
+            place = self.places.get(part, learnt)
+            ids[part] = self.ids[self.starts[place]:self.starts[place + 1]].tolist() if place < learnt else None
+        fresh = [p for p, known in ids.items() if known is None]
         encoded = self.encoder.encode_batch_fast([p.decode() for p in fresh], add_special_tokens=False)
-        ids = dict(zip(fresh, (e.ids for e in encoded)))
+        ids.update(zip(fresh, (e.ids for e in encoded)))
         found = [[i for p in ps for i in ids[p]] for ps in parts]
         self.starts = np.concatenate((self.starts, self.starts[-1] + offsets(map(len, found))[1:]))
         self.ids = np.concatenate((self.ids, np.fromiter((i for f in found for i in f), np.uint32)))
