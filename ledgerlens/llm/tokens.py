@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import re
 import sys
 import types
+from array import array
 from itertools import chain
 
 import numpy as np
@@ -12,8 +14,10 @@ from tokenizers import Tokenizer
 
 from ledgerlens.llm.frames import offsets
 
-#: A word with marks behind it; such a tokenizer splits the two apart.
-_MARKED = re.compile(rb"([a-z]+)([.,;:!?]+)")
+#: Small letters of western European languages beside a-z.
+_ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+#: A word of small letters, and the marks behind it; such a tokenizer splits the two apart.
+_LETTERS = re.compile(rb"((?:[a-z]|%s)+)([!-/:-@\[-`{-~]*)" % "|".join(_ACCENTED).encode())
 
 
 class _Places(dict):
@@ -33,13 +37,17 @@ class WordTokenizer:
 
     ``word_bpe_49k.json`` is one.  The ids of a text are then those of its
     words in turn, so each distinct word is encoded once and looked up from
-    then on.  The cache is emptied when it holds ``most`` words.  With
-    ``plain``, text that spells a special token is encoded as ordinary text.
+    then on.  Words of small letters go straight to the tokenizer's model, since
+    nothing in them is left to normalise or split.  The cache is emptied when
+    it holds ``most`` words.  With ``plain``, text that spells a special token
+    is encoded as ordinary text.
     """
 
     def __init__(self, path: str, plain: bool = False, most: int = 800_000):
         self.encoder = Tokenizer.from_file(path)
         self.encoder.encode_special_tokens = plain
+        self.model = self.encoder.model
+        self.spelling = {ord(c): self.encoder.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in _ACCENTED}
         self.most = most
         self.clear()
 
@@ -49,17 +57,23 @@ class WordTokenizer:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, words: list[bytes]) -> None:
-        parts = [m.groups() if (m := _MARKED.fullmatch(w)) else (w,) for w in words]
-        learnt, ids = len(self.starts) - 1, {}
-        for part in dict.fromkeys(p for ps in parts for p in ps):
-            place = self.places.get(part, learnt)
-            ids[part] = self.ids[self.starts[place]:self.starts[place + 1]].tolist() if place < learnt else None
-        fresh = [p for p, known in ids.items() if known is None]
-        encoded = self.encoder.encode_batch_fast([p.decode() for p in fresh], add_special_tokens=False)
-        ids.update(zip(fresh, (e.ids for e in encoded)))
-        found = [[i for p in ps for i in ids[p]] for ps in parts]
-        self.starts = np.concatenate((self.starts, self.starts[-1] + offsets(map(len, found))[1:]))
-        self.ids = np.concatenate((self.ids, np.fromiter((i for f in found for i in f), np.uint32)))
+        parts = [m.groups() if (m := _LETTERS.fullmatch(w)) else (b"", w) for w in words]
+        # ids are kept as bytes: hundreds of thousands of lists would keep the garbage collector busy
+        learnt, ids = len(self.starts) - 1, {b"": b""}
+        for word, _ in parts:
+            if word not in ids:
+                place = self.places.get(word, learnt)
+                if place < learnt:
+                    ids[word] = self.ids[self.starts[place]:self.starts[place + 1]].tobytes()
+                else:
+                    spelt = word.decode() if word.isascii() else word.decode().translate(self.spelling)
+                    ids[word] = array("I", [t.id for t in self.model.tokenize(spelt)]).tobytes()
+        others = list({rest for _, rest in parts} - ids.keys())
+        encoded = self.encoder.encode_batch_fast([o.decode(errors="replace") for o in others], add_special_tokens=False)
+        ids.update((o, array("I", e.ids).tobytes()) for o, e in zip(others, encoded))
+        found = [ids[word] + ids[rest] for word, rest in parts]
+        self.starts = np.concatenate((self.starts, self.starts[-1] + offsets(map(len, found))[1:] // 4))
+        self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(found), np.uint32)))
 
     def encode(self, texts: list[bytes | None], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, ``end`` behind each text, and where each text starts in it."""
@@ -85,6 +99,7 @@ class WordTokenizer:
 
 def shared_tokenizer(path: str, plain: bool = False) -> WordTokenizer:
     """The tokenizer of this Python worker; its cache serves all tasks that the worker runs."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     kept = sys.modules.setdefault("_word_tokenizers", types.ModuleType("_word_tokenizers"))
     name = f"{path} {plain}"
     if name not in vars(kept):
