@@ -138,12 +138,25 @@ def loan_feature_history(spark: SparkSession, base: str) -> DataFrame:
     return build_history(spark, base, "loan_features")
 
 
+def snapshots(tables: TypedTables, as_of) -> dict[str, DataFrame]:
+    """The client, account and loan snapshots of one date, by name.
+
+    The trailing-window account activity is computed once, checkpointed, and
+    shared by the client and account snapshots.
+    """
+    d = as_date(as_of)
+    activity = window_activity(tables, [d]).checkpoint()
+    return {
+        "customer_features": customer_features(tables, [d], activity=activity),
+        "account_features": account_features(tables, [d], activity=activity),
+        "loan_features": loan_features(tables, [d]),
+    }
+
+
 def publish(tables: TypedTables, as_of, root: str, validate: bool = True) -> DataFrame:
     """Build the three snapshots for one as-of date and write each under ``root``.
 
-    The trailing-window account activity is computed once, checkpointed,
-    and shared by the client and account tables.  With ``validate`` the
-    account and loan snapshots are checked against their rules first and
+    With ``validate`` the account and loan snapshots are checked against their rules first and
     nothing is written when any rule is violated.  Each table is
     partitioned by ``feature_date`` and only the as-of partition is
     replaced.  Returns (table_name, feature_date, rows_written) counted from
@@ -153,12 +166,7 @@ def publish(tables: TypedTables, as_of, root: str, validate: bool = True) -> Dat
 
     spark = tables.spark
     d = as_date(as_of)
-    activity = window_activity(tables, [d]).checkpoint()
-    frames = {
-        "customer_features": customer_features(tables, [d], activity=activity),
-        "account_features": account_features(tables, [d], activity=activity),
-        "loan_features": loan_features(tables, [d]),
-    }
+    frames = snapshots(tables, d)
     if validate:
         assert_publishable(validate_features(frames["account_features"], frames["loan_features"]))
     counts = []

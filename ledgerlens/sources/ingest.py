@@ -13,8 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.sources.catalog import save_named
 from ledgerlens.sources.delimited import read_delimited
-from ledgerlens.sources.raw import BANK_TABLES, RAW_SCHEMAS, conform_to, table_path
+from ledgerlens.sources.raw import BANK_TABLES, RAW_SCHEMAS, read_raw, table_path
 from ledgerlens.sources.store import count_rows, path_exists, replace_table
 from ledgerlens.sources.typed import TYPERS, typed_tables
 
@@ -26,24 +27,33 @@ def _source(spark: SparkSession, base: str, name: str, fmt: str) -> str:
 
 
 def ingest(spark: SparkSession, base: str, target: str, tables: Sequence[str] = BANK_TABLES,
-           fmt: str = "parquet") -> DataFrame:
+           fmt: str = "parquet", database: str | None = None) -> DataFrame:
     """Load ``tables`` from ``base`` (Parquet or delimited text) into typed tables under ``target``.
 
+    With ``database`` they are also saved under their names in that catalog
+    database; ``target`` is then a new folder for each run.  A source that
+    lacks a declared column raises ``ValueError`` before the first write.
+
     Returns one row per table: ``table_name`` and ``rows_written`` counted
     on the written table.  Rerunning replaces each table with the same rows.
     """
     missing = [n for n in tables if not path_exists(spark, _source(spark, base, n, fmt))]
     if missing:
         raise FileNotFoundError(f"missing sources: {missing}")
+    if fmt == "parquet":
+        for name in tables:
+            read_raw(spark, base, name, infer=True)
     counts = []
     for name in tables:
-        src = _source(spark, base, name, fmt)
         if fmt == "parquet":
-            raw = conform_to(spark.read.parquet(src), RAW_SCHEMAS[name])
+            raw = read_raw(spark, base, name)
+        else:
+            raw = read_delimited(spark, _source(spark, base, name, fmt), RAW_SCHEMAS[name])
+        typed, out = TYPERS[name](raw), f"{target.rstrip('/')}/{name}"
+        if database:
+            save_named(typed, out, database, name)
         else:
-            raw = read_delimited(spark, src, RAW_SCHEMAS[name])
-        out = f"{target.rstrip('/')}/{name}"
-        replace_table(TYPERS[name](raw), out)
+            replace_table(typed, out)
         counts.append((name, count_rows(spark, out)))
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 

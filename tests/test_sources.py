@@ -6,7 +6,9 @@ import pytest
 
 from builders import landing
 from ledgerlens.plans.features import account_features
+from ledgerlens.plans.landing import catalog_refresh
 from ledgerlens.plans.views import ACCOUNT_VIEW, read_view
+from ledgerlens.sources.catalog import save_named
 from ledgerlens.sources.delimited import read_delimited, write_delimited
 from ledgerlens.sources.ingest import ingest
 from ledgerlens.sources.raw import RAW_SCHEMAS
@@ -64,3 +66,18 @@ def test_read_view_casts_and_rejects_missing_fields(spark, sf0001):
     assert dict(view.dtypes)["event_timestamp"] == "timestamp_ntz"
     with pytest.raises(ValueError):
         read_view(ACCOUNT_VIEW, feats.drop("account_avg_balance_30d"))
+
+
+def test_named_tables_are_queried_by_name_and_replaced_by_a_rerun(spark, sf0001):
+    first = {r.table_name: r for r in catalog_refresh(spark, sf0001, "nightly_bank").collect()}
+    assert spark.sql("SELECT count(*) FROM nightly_bank.trans").first()[0] == first["trans"].n_rows
+    again = {r.table_name: r for r in catalog_refresh(spark, sf0001, "nightly_bank").collect()}
+    assert again == first and len(first) == 11
+
+
+def test_saving_under_a_name_with_other_columns_fails(spark):
+    save_named(spark.range(3), work_path(spark, "named"), "other_columns", "ids")
+    with pytest.raises(ValueError):
+        save_named(spark.range(3).selectExpr("id AS other"), work_path(spark, "named"), "other_columns", "ids")
+    replaced = save_named(spark.range(5), work_path(spark, "named"), "other_columns", "ids")
+    assert replaced.count() == 5
