@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.codes import CREDIT, DEBIT, SALARY
+from ledgerlens.functions.codes import CREDIT, DEBIT, SALARY, WITHDRAWAL
 from ledgerlens.operators.windows import latest_per_key
 from ledgerlens.sources.typed import TRANS_COLUMNS, TypedTables
 
@@ -69,3 +69,17 @@ def account_daily_summary(tables: TypedTables) -> DataFrame:
 def unique_trans(tables: TypedTables) -> DataFrame:
     """Typed ledger with one row per ``trans_id`` (repeated deliveries are identical copies)."""
     return tables.trans.dropDuplicates(["trans_id"])
+
+
+def unique_flows(trans: DataFrame) -> DataFrame:
+    """Dated amounts and balances with one row per ``trans_id``, the type as three flags.
+
+    ``is_credit``, ``is_debit`` and ``is_withdrawal`` are null for a null type.
+    All columns have a fixed width, so repeats are removed by a hash aggregate
+    instead of a sort of the whole ledger.
+    """
+    kinds = {"is_credit": CREDIT, "is_debit": DEBIT, "is_withdrawal": WITHDRAWAL}
+    return trans.filter(F.col("trans_date").isNotNull()).select(
+        "trans_id", "account_id", "trans_date", "amount", "balance",
+        *[(F.col("type") == code).alias(flag) for flag, code in kinds.items()],
+    ).dropDuplicates(["trans_id"])

@@ -13,10 +13,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.codes import CREDIT, DEBIT, WITHDRAWAL
+from ledgerlens.functions.codes import CREDIT
 from ledgerlens.functions.dates import as_date, month_key
 from ledgerlens.plans import defaults
-from ledgerlens.plans.ledger import account_daily_summary, daily_activity, latest_daily_balance, unique_trans
+from ledgerlens.plans.ledger import account_daily_summary, daily_activity, latest_daily_balance, unique_flows, unique_trans
 from ledgerlens.sources.typed import typed_tables
 
 
@@ -49,17 +49,21 @@ def monthly_account_statement(spark: SparkSession, base: str) -> DataFrame:
     Opening balance is the month's first posting (by date, then id) with its
     signed amount undone; closing is the balance of the month's last posting.
     """
-    t = unique_trans(typed_tables(spark, base)).filter(F.col("trans_date").isNotNull())
-    order = F.struct("trans_date", "trans_id")
-    typ = F.col("type")
-    signed = F.when(typ == CREDIT, F.col("amount")).otherwise(-F.col("amount"))
-    agg = t.withColumn("month", month_key("trans_date")).groupBy("account_id", "month").agg(
+    t = unique_flows(typed_tables(spark, base).trans)
+    credit, debit = F.col("is_credit"), F.col("is_debit")
+    signed = F.when(credit, F.col("amount")).otherwise(-F.col("amount"))
+    daily = t.groupBy("account_id", "trans_date").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.when(typ == CREDIT, F.col("amount"))).alias("credits"),
-        F.sum(F.when(typ == DEBIT, F.col("amount"))).alias("debits"),
-        F.sum(F.when(~typ.isin(CREDIT, DEBIT), F.col("amount"))).alias("other_out"),
-        F.min_by(F.col("balance") - signed, order).alias("opening_balance"),
-        F.max_by("balance", order).alias("closing_balance"),
+        F.sum(F.when(credit, F.col("amount"))).alias("credits"),
+        F.sum(F.when(debit, F.col("amount"))).alias("debits"),
+        F.sum(F.when(~credit & ~debit, F.col("amount"))).alias("other_out"),
+        F.min_by(F.col("balance") - signed, "trans_id").alias("opening_balance"),
+        F.max_by("balance", "trans_id").alias("closing_balance"),
+    )
+    agg = daily.groupBy("account_id", month_key("trans_date").alias("month")).agg(
+        *[F.sum(c).alias(c) for c in ("n_rows", "credits", "debits", "other_out")],
+        F.min_by("opening_balance", "trans_date").alias("opening_balance"),
+        F.max_by("closing_balance", "trans_date").alias("closing_balance"),
     )
     return agg.select(
         "account_id", "month", "n_rows", _zero(F.col("credits")).alias("credits"),
@@ -72,21 +76,13 @@ def trans_type_pivot_monthly(spark: SparkSession, base: str) -> DataFrame:
     """Per account and month, amounts by transaction type as columns.
 
     Types other than the three known codes (including stray case or spaces)
-    land in ``other``.  The pivot values are fixed, so no extra pass is spent
-    discovering them.
+    land in ``other``.
     """
-    t = unique_trans(typed_tables(spark, base)).filter(F.col("trans_date").isNotNull())
-    bucket = (
-        F.when(F.col("type") == CREDIT, "credit").when(F.col("type") == DEBIT, "debit")
-        .when(F.col("type") == WITHDRAWAL, "withdrawal").otherwise("other")
-    )
-    piv = (
-        t.select("account_id", month_key("trans_date").alias("month"), bucket.alias("bucket"), "amount")
-        .groupBy("account_id", "month")
-        .pivot("bucket", ["credit", "debit", "withdrawal", "other"])
-        .agg(F.sum("amount"))
-    )
-    return piv.select("account_id", "month", *[_zero(F.col(c)).alias(c) for c in ("credit", "debit", "withdrawal", "other")])
+    t = unique_flows(typed_tables(spark, base).trans)
+    known = {"credit": F.col("is_credit"), "debit": F.col("is_debit"), "withdrawal": F.col("is_withdrawal")}
+    other = ~F.coalesce(known["credit"] | known["debit"] | known["withdrawal"], F.lit(False))
+    return t.groupBy("account_id", month_key("trans_date").alias("month")).agg(
+        *[_zero(F.sum(F.when(flag, F.col("amount")))).alias(name) for name, flag in (known | {"other": other}).items()])
 
 
 def cashflow_volatility(spark: SparkSession, base: str, first_month: str = "2024-12",
@@ -100,8 +96,8 @@ def cashflow_volatility(spark: SparkSession, base: str, first_month: str = "2024
     hi = (hi_first.replace(day=28) + _dt.timedelta(days=4)).replace(day=1) - _dt.timedelta(days=1)
     n_months = (hi.year - lo.year) * 12 + hi.month - lo.month + 1
     tt = typed_tables(spark, base)
-    t = tt.trans_between(lo, hi).dropDuplicates(["trans_id"])
-    net = F.when(F.col("type") == CREDIT, F.col("amount")).otherwise(-F.col("amount"))
+    t = unique_flows(tt.trans_between(lo, hi))
+    net = F.when(F.col("is_credit"), F.col("amount")).otherwise(-F.col("amount"))
     monthly = t.groupBy("account_id", month_key("trans_date").alias("month")).agg(
         _zero(F.sum(net)).alias("net"))
     per_account = Window.partitionBy("account_id")
@@ -121,13 +117,12 @@ def dormant_accounts(spark: SparkSession, base: str, as_of=defaults.AS_OF, days:
     """Accounts without a posting in ``[as_of - days, as_of]``, with their last posting."""
     d = as_date(as_of)
     tt = typed_tables(spark, base)
-    last = (
-        tt.trans.filter(F.col("trans_date") <= F.lit(d))
-        .groupBy("account_id")
-        .agg(F.max_by(F.struct("trans_date", "balance"), F.struct("trans_date", "trans_id")).alias("last"))
-        .select("account_id", F.col("last.trans_date").alias("last_posting_date"),
-                F.col("last.balance").alias("last_balance"))
+    daily = (
+        tt.trans.filter(F.col("trans_date") <= F.lit(d)).groupBy("account_id", "trans_date")
+        .agg(F.max_by("balance", "trans_id").alias("balance"))
     )
+    last = daily.groupBy("account_id").agg(
+        F.max("trans_date").alias("last_posting_date"), F.max_by("balance", "trans_date").alias("last_balance"))
     acc = tt.account.select("account_id").join(last, "account_id", "left")
     dormant = acc.filter(F.col("last_posting_date").isNull()
                          | (F.col("last_posting_date") < F.lit(d - _dt.timedelta(days=days))))

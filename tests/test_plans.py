@@ -8,7 +8,14 @@ import pytest
 
 from ledgerlens.plans.features import account_features, customer_features
 from ledgerlens.plans.retrieval import point_in_time_join
-from ledgerlens.plans.ledger_reports import balance_chain_check, top_accounts_by_turnover
+from ledgerlens.plans.ledger_reports import (
+    balance_chain_check,
+    cashflow_volatility,
+    dormant_accounts,
+    monthly_account_statement,
+    top_accounts_by_turnover,
+    trans_type_pivot_monthly,
+)
 from ledgerlens.sources.typed import typed_tables
 
 
@@ -46,3 +53,10 @@ def test_end_of_day_rows_are_limited_before_the_shuffle(spark, sf0001):
 
     plan = _plan(latest_daily_balance(typed_tables(spark, sf0001).trans))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+@pytest.mark.parametrize("report", [
+    monthly_account_statement, trans_type_pivot_monthly, cashflow_volatility, dormant_accounts])
+def test_ledger_reports_do_not_sort_the_ledger_to_aggregate(spark, sf0001, report):
+    plan = _plan(report(spark, sf0001))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
