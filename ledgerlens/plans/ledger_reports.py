@@ -323,9 +323,12 @@ def approx_amount_quantiles(spark: SparkSession, base: str, accuracy: int = 1000
     return agg.select("type", "n", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def approx_distinct_partners(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct (bank, account) partners per account."""
-    t = typed_tables(spark, base).trans.filter(F.col("account").isNotNull())
-    return t.groupBy("account_id").agg(
-        F.approx_count_distinct(F.struct("bank", "account"), rsd).cast("long").alias("distinct_partners"))
+def approx_distinct_partners(spark: SparkSession, base: str) -> DataFrame:
+    """Number of distinct (bank, account) partners per account.
 
+    The count is exact: most accounts have few partners, so their distinct
+    pairs take far less room than a sketch for each account would.
+    """
+    t = typed_tables(spark, base).trans.filter(F.col("account").isNotNull())
+    return t.select("account_id", "bank", "account").distinct().groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("distinct_partners"))
