@@ -6,7 +6,6 @@ from ledgerlens.functions.dates import (
     month_ends,
     month_key,
     normalize_date,
-    normalize_timestamp,
     parse_yymmdd,
     parse_yymmdd_hms,
     quarter_key,
@@ -23,7 +22,6 @@ __all__ = [
     "month_ends",
     "month_key",
     "normalize_date",
-    "normalize_timestamp",
     "paid_installment_ratio",
     "parse_yymmdd",
     "parse_yymmdd_hms",

@@ -87,22 +87,6 @@ def parse_yymmdd_hms(c: ColumnOrName) -> Column:
     return F.when(ok, parsed.cast("timestamp_ntz"))
 
 
-def normalize_timestamp(df, column: str, new_name: str | None = None):
-    """Timestamp counterpart of :func:`normalize_date`; idempotent."""
-    if column not in df.columns:
-        return df
-    target = new_name or column
-    dtype = df.schema[column].dataType
-    if isinstance(dtype, TimestampNTZType):
-        parsed = _col(column)
-    elif isinstance(dtype, (TimestampType, DateType)):
-        parsed = _col(column).cast("timestamp_ntz")
-    else:
-        parsed = parse_yymmdd_hms(column)
-    cols = [parsed.alias(target) if c == column else F.col(c) for c in df.columns]
-    return df.select(*cols)
-
-
 def month_key(c: ColumnOrName) -> Column:
     """'yyyy-MM' text of a date column."""
     return F.date_format(_col(c), "yyyy-MM")
@@ -138,8 +122,3 @@ def month_ends(first: _dt.date | str, last: _dt.date | str) -> list[_dt.date]:
         out.append(nxt - _dt.timedelta(days=1))
         y, m = nxt.year, nxt.month
     return out
-
-
-def midnight(c: ColumnOrName) -> Column:
-    """TIMESTAMP_NTZ at the start of a DATE column."""
-    return _col(c).cast("timestamp_ntz")

@@ -1,2 +1,2 @@
-"""Generic DataFrame operators: trailing windows, top-1 per group, bridge attribution,
-spine assembly, as-of joins, latest-value tables and graph components."""
+"""Generic DataFrame operators: trailing windows, top-1 per group, bridge links,
+as-of joins, latest-value tables, ranks and graph components."""

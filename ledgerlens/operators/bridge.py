@@ -7,8 +7,6 @@ raw ledger.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,19 +23,3 @@ def holder_bridge(disp: DataFrame, codes: BankCodes = BankCodes()) -> DataFrame:
         F.coalesce(F.max(F.col("type") == codes.disponent), F.lit(False)).alias("is_disponent"),
         F.count(F.lit(1)).alias("n_links"),
     )
-
-
-def attribute(facts: DataFrame, bridge: DataFrame, key: str = "account_id",
-              to: str = "client_id") -> DataFrame:
-    """Give every fact row in full to each entity linked to its ``key``.
-
-    A shared account counts in full for each holder.  ``bridge`` must hold
-    each (to, key) pair once.
-    """
-    return facts.join(bridge.select(to, key), key, "inner")
-
-
-def sum_by(df: DataFrame, keys: Sequence[str], columns: Sequence[str], how: str = "sum") -> DataFrame:
-    """Aggregate ``columns`` per ``keys`` with one function (sum, max, min)."""
-    fn = {"sum": F.sum, "max": F.max, "min": F.min}[how]
-    return df.groupBy(*keys).agg(*[fn(c).alias(c) for c in columns])

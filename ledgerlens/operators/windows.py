@@ -72,8 +72,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Column | str,
     order_col = F.col(order) if isinstance(order, str) else order
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(order_col.desc())
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).select(*cols)
-
-
-def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key for tables whose repeated keys are identical copies."""
-    return df.dropDuplicates(list(keys))

@@ -13,3 +13,4 @@ HISTORY_LAST = _dt.date(2025, 11, 30)
 CALENDAR_FIRST = _dt.date(2023, 1, 1)
 CALENDAR_LAST = _dt.date(2025, 12, 31)
 TTL_DAYS = 30
+QUARTERS = tuple(_dt.date(year, month, 1) for year in (2024, 2025) for month in (1, 4, 7, 10))

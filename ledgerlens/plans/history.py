@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import as_date, month_ends
 from ledgerlens.operators.latest import materialize
+from ledgerlens.operators.windows import assign_as_of
 from ledgerlens.plans import defaults
 from ledgerlens.plans.features import (
     ACCOUNT_FEATURES,
     CUSTOMER_FEATURES,
     LOAN_FEATURES,
+    WINDOW_DAYS,
     account_features,
     customer_features,
     loan_features,
@@ -267,3 +269,31 @@ def incremental_account_features(spark: SparkSession, base: str, table_root: str
     elif dates != {d}:
         table.write_next(account_features(typed_tables(spark, base), [d]))
     return table.read().select("account_id", "feature_date", *ACCOUNT_FEATURES)
+
+
+def repair_account_history(tables: TypedTables, late: DataFrame, path: str) -> DataFrame:
+    """Bring the account history at ``path`` up to date after ``late`` ledger rows arrived.
+
+    ``tables`` hold the whole ledger, ``late`` its typed late rows.  Only
+    accounts and dates whose window holds a late row are computed again; only
+    the partitions of those dates are replaced.  Returns these snapshot rows
+    with their values before and after; a rerun finds the two equal.
+    """
+    spark = tables.spark
+    pair = ["account_id", "feature_date"]
+    stored_dates = sorted(partition_values(spark, path, "feature_date"))
+    hit = assign_as_of(late, "trans_date", stored_dates, WINDOW_DAYS).select(*pair).distinct().checkpoint()
+    dates = [r[0] for r in hit.select("feature_date").distinct().collect()]
+    stored = read_history(spark, "account_features", path, dates)
+    before = stored.join(hit, pair, "left_semi").checkpoint()
+    if dates:
+        scoped = _ScopedTables(tables, hit.select("account_id").distinct())
+        again = account_features(scoped, dates).join(hit, pair, "left_semi")
+        repaired = stored.join(hit, pair, "left_anti").unionByName(again).checkpoint()
+        replace_partitions(_clustered(repaired, "account_id", len(dates)), path, ["feature_date"])
+    after = read_history(spark, "account_features", path, dates)
+    columns = {"txn_count": "account_txn_count_30d", "amount_sum": "account_txn_amount_sum_30d",
+               "avg_balance": "account_avg_balance_30d"}
+    sides = [df.select(*pair, *[F.col(c).alias(f"{name}_{side}") for name, c in columns.items()])
+             for side, df in (("before", before), ("after", after))]
+    return sides[0].join(sides[1], pair).select(*pair, *[f"{name}_{side}" for name in columns for side in ("before", "after")])

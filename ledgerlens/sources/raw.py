@@ -47,6 +47,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("trans_id", L), ("account_id", L), ("date", I), ("type", S), ("operation", S),
         ("amount", D), ("balance", D), ("k_symbol", S), ("bank", S), ("account", S),
     ),
+    "mandate": _schema(("mandate_id", L), ("client_id", L), ("account_id", L)),
     "feature_request": _schema(
         ("request_id", L), ("client_id", L), ("account_id", L), ("loan_id", L),
         ("event_timestamp", TimestampNTZType()), ("label", I),

@@ -13,7 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -82,20 +81,11 @@ def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
     return {name.partition("=")[2] for name in names if name.startswith(f"{column}=")}
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def count_rows(spark: SparkSession, path: str) -> int:
     """Rows of the table written at ``path`` (counts the stored table, not its plan)."""
     return spark.read.parquet(path).count()
 
 
-def rows_per_partition(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """Row counts of the stored table at ``path`` per partition value."""
-    return spark.read.parquet(path).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-
-
 class VersionedTable:
     """A table stored as numbered versions under one root; readers see the newest.
 

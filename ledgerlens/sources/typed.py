@@ -94,6 +94,7 @@ TYPERS = {
     "loan": typed_loan,
     "standing_order": typed_standing_order,
     "trans": typed_trans,
+    "mandate": lambda df: df,
     "feature_request": lambda df: df,
 }
 

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("district", "client", "account", "disp", "card", "loan", "standing_order", "trans",
-          "feature_request")
+          "feature_request", "mandate")
 
 
 def duck(base: str, sql: str) -> pd.DataFrame:
