@@ -3,7 +3,8 @@
 A rule is a regular expression with the literal words that any matching URL
 must contain.  Spark counts those words over all URLs, and each rule is filed
 under its rarest one.  The words of a URL then fetch the few rules that can
-match it, and only their expressions run.
+match it, and only their expressions run.  Rules for compound names, such as
+``onlinecasino``, are filed under a part of a word instead.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ _WORDS = re.compile(r"[A-Za-z0-9]+")
 class UrlRule:
     """``pattern`` is matched from the start of host and path; ``words`` are in every URL that it matches.
 
-    Without ``words`` a rule is tried on every URL.  Rules for a ``site`` come
-    before all others, the longest first.
+    Without ``words`` a rule is tried on every URL.  ``part`` is found inside
+    words too, and takes the place of ``words``.  Rules for a ``site`` come before
+    all others, the longest first.
     """
 
     name: str
@@ -34,6 +36,7 @@ class UrlRule:
     pattern: str
     words: tuple[str, ...]
     site: bool = False
+    part: str = ""
 
 
 def site_rule(verdict: str, site: str) -> UrlRule:
@@ -50,11 +53,53 @@ def path_rule(word: str) -> UrlRule:
     return UrlRule(word, "block", rf"(?i:.*(?<![a-z0-9]){re.escape(word)}(?![a-z0-9]))", (word,))
 
 
-#: Words of pages that hold no text to learn from, or that nobody wants to learn from.
+#: What names of unwanted sites join to a short word, as in ``bestbet24`` or ``buy-pills-online``.
+_JOINED = (
+    "online|free|best|buy|cheap|live|hot|top|win|play|club|world|shop|store|hub|zone|king|royal|vip|lucky|mega|super|"
+    "real|cash|money|bonus|sport|sports|discount|order|generic|girls|video|videos|movies|chat|tube|dating|site|app|server|"
+    "network|media|track|click|serve|[0-9]"
+)
+
+
+def host_rule(category: str, part: str) -> UrlRule:
+    """Blocks hosts with ``part`` anywhere in their names."""
+    return UrlRule(f"{category}: {part}", "block", rf"[^/]*{part}", (), part=part)
+
+
+def joined_rule(category: str, word: str) -> UrlRule:
+    """Blocks hosts with ``word`` by itself or joined to words of such sites; it may be part of harmless words."""
+    pattern = rf"[^/]*(?<![a-z0-9])(?:{_JOINED}){{0,3}}{word}(?:{_JOINED}){{0,3}}(?![a-z0-9])"
+    return UrlRule(f"{category}: {word}", "block", pattern, (), part=word)
+
+
+#: Names of unwanted sites by category: those that hardly occur in other words, and those that do.
+HOSTS = {
+    "gambling": (
+        "casino poker jackpot roulette blackjack baccarat sportsbook bookmaker gambling betting slotmachine freespins",
+        "bet bets bingo slot slots lotto lottery wager wagers craps keno"),
+    "adult": (
+        "porn hentai camgirl camsex sexcam xvideo sexvideo blowjob bdsm hotsex freesex sexchat hookup stripclub",
+        "xxx milf sex sexy adult adults nude nudes naked escort escorts erotic erotica fetish cams webcams tits"),
+    "medicines": (
+        "viagra levitra kamagra tadalafil sildenafil vardenafil tramadol xanax oxycontin hydrocodone phentermine modafinil",
+        "cialis pill pills meds rx valium ambien steroid steroids painkiller painkillers drugstore"),
+    "spam": (
+        "getrichquick makemoneyfast easymoney freemoney payday clickbait linkfarm buybacklinks buyfollowers freeiphone "
+        "replicawatch fakewatch warez keygen",
+        "earnmoney torrent torrents spam spammer spammy replica replicas backlinks giveaway crack cracks crackz serialz"),
+    "advertising": (
+        "doubleclick adnxs popunder popads bannerads googlesyndication clicktrack trackingpixel webtracker",
+        "adserver adservice adsystem adtrack adclick adnetwork adexchange ads advert adverts banner banners tracker trackers tracking pixel telemetry affiliate affiliates"),
+}
+
+#: Pages that hold no text to learn from, or that nobody wants to learn from.
 UNWANTED = [path_rule(w) for w in (
     "login", "signin", "signup", "logout", "cart", "checkout", "unsubscribe", "captcha",
     "casino", "poker", "porn", "xxx", "escort", "viagra", "torrent", "warez",
-)]
+)] + [
+    rule(category, name) for category, tables in HOSTS.items()
+    for rule, names in zip((host_rule, joined_rule), tables) for name in names.split()
+]
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -82,15 +127,20 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], default: str = "allow", i
     filed: defaultdict[str | None, list[tuple[int, UrlRule]]] = defaultdict(list)
     ranked = sorted(rules, key=lambda r: (not r.site, -len(r.name) if r.site else 0))
     for rank, rule in enumerate(ranked):
+        if rule.part:
+            continue
         filed[min(rule.words, key=lambda w: (common.get(w, 0), w), default=None)].append((rank, rule))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = {w: [(rank, re.compile(r.pattern, re.DOTALL), r) for rank, r in rs] for w, rs in filed.items()}
         always = index.pop(None, [])
+        inside = [(r.part, (rank, re.compile(r.pattern, re.DOTALL), r)) for rank, r in enumerate(ranked) if r.part]
         for batch in batches:
             found = []
-            for text in (h + p for h, p in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
+            for host, path in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                text = host + path
                 candidates = always + [c for w in {w.lower() for w in _WORDS.findall(text)} for c in index.get(w, ())]
+                candidates += [c for part, c in inside if part in host]
                 found.append(next((r for _, pattern, r in sorted(candidates, key=lambda c: c[0]) if pattern.match(text)), None))
             yield pa.RecordBatch.from_arrays([
                 *batch.columns, pa.array([r.name if r and r.site else None for r in found], pa.string()),

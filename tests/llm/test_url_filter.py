@@ -29,3 +29,15 @@ def test_rules_without_words_run_on_every_url(spark):
     rule = UrlRule("address", "block", r"[\d.]+(/|$)", ())
     assert {r.page_id: r.verdict for r in judge_urls(pages, [rule]).collect()} == {1: "block", 2: "allow"}
     assert judge_urls(pages.limit(0), [rule]).count() == 0
+
+
+def test_unwanted_hosts_are_known_by_compound_names(spark):
+    # made-up hosts
+    blocked = ["onlinecasino.net", "freeporn.net", "www.bestbet24.net", "buy-pills-online.net", "cheapcialis.net", "ads.b.net",
+               "livesexchat.net", "adserver7.b.net", "click.tracker.net", "a.spam.net", "luckyslots.net"]
+    allowed = ["specialist.net", "alphabet.net", "essex.net", "sussex-news.net", "socialist.net", "uploads.net", "loads.b.net",
+               "pillar.net", "timeslot.net", "madrid.net", "titsey.net", "adapter.net", "news.net", "betty.net",
+               "milford.net", "roadservice.net", "learnmoney.net", "govern.ad"]
+    rows = [(h, f"http://{h}/a") for h in blocked + allowed] + [("path", "http://b.net/onlinecasino")]
+    got = judge_urls(spark.createDataFrame(rows, "page_id string, url string"), SITES + UNWANTED).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == set(blocked)
