@@ -65,19 +65,26 @@ def normalised(sentence: Column) -> Column:
 
 
 def known_sentences(docs: DataFrame, sentences: dict[str, str]) -> DataFrame:
-    """``id, body, wrapped, at, sentence``: each known sentence and its place in the document.
+    """``id, body, wrapped, at, block, sentence``: each known sentence and its place in the document.
 
     A line end closes a sentence.  Where a line ends in the middle of one, the
     text is read a second time with line ends as spaces (``wrapped``), which
-    finds sentences that run over several lines.
+    finds sentences that run over several lines.  ``block`` is the sentence of
+    the second reading that holds this one, a position that both readings share.
     """
     known = docs.sparkSession.createDataFrame(list(sentences.items()), "sentence string, words string")
     known = known.select("sentence", normalised(F.col("words")).alias("words"))
-    by_line = F.struct(F.lit(False).alias("wrapped"), F.split("text", rf"{_END}|\n", -1).alias("parts"))
-    unwrapped = F.struct(F.lit(True).alias("wrapped"), F.split("text", rf"{_END}|\n\s*\n", -1).alias("parts"))
+    blocks = F.split("text", rf"{_END}|\n(?=[^\S\n]*\n)", -1)
+    lines = F.flatten(F.transform("blocks", lambda x, i: F.transform(
+        F.split(x, "\n", -1), lambda line: F.struct(i.alias("block"), line.alias("part")))))
+    by_line = F.struct(F.lit(False).alias("wrapped"), lines.alias("parts"))
+    unwrapped = F.struct(F.lit(True).alias("wrapped"), F.transform(
+        "blocks", lambda x, i: F.struct(i.alias("block"), x.alias("part"))).alias("parts"))
     wraps = F.col("text").rlike(r"[^.!?:\s]\s*\n")
-    readings = docs.select("id", "body", F.explode(F.when(wraps, F.array(by_line, unwrapped)).otherwise(F.array(by_line))).alias("r"))
-    parts = readings.select("id", "body", "r.wrapped", F.posexplode("r.parts").alias("at", "part"))
+    split = docs.select("id", "body", blocks.alias("blocks"), wraps.alias("wraps"))
+    readings = split.select("id", "body", F.explode(F.when(F.col("wraps"), F.array(by_line, unwrapped)).otherwise(F.array(by_line))).alias("r"))
+    parts = readings.select("id", "body", "r.wrapped", F.posexplode("r.parts").alias("at", "p")).select(
+        "id", "body", "wrapped", "at", "p.block", "p.part")
     return parts.withColumn("words", normalised(F.col("part"))).join(F.broadcast(known), "words").drop("words", "part")
 
 
@@ -101,22 +108,24 @@ def find_licenses(docs: DataFrame, rules: list[tuple[str, list[str]]] | None = N
     order = Window.partitionBy("id", "body", "wrapped").orderBy("at")
     ahead = order.rowsBetween(0, max(len(ids) for _, ids in rules) - 1)
     sequences = found.select(
-        "*", F.collect_list("sentence").over(ahead).alias("next"), F.collect_list("at").over(ahead).alias("places"))
+        "*", F.collect_list("sentence").over(ahead).alias("next"), F.collect_list(F.struct("at", "block")).over(ahead).alias("places"))
     matches = (
         sequences.join(F.broadcast(table), "sentence")
         .filter(F.slice("next", 1, F.col("n")) == F.col("ids"))
-        .withColumn("last", F.element_at("places", F.col("n")))
+        .withColumn("last", F.element_at("places", F.col("n"))["at"])
         .filter(F.col("last") - F.col("at") <= (F.col("n") - 1) * (max_gap + 1))
         .withColumn("place", F.explode(F.slice("places", 1, F.col("n"))))
     )
-    best = F.min("rule").over(Window.partitionBy("id", "body", "wrapped", "place"))
+    best = F.min("rule").over(Window.partitionBy("id", "body", "wrapped", "place.at"))
     standing = (
         matches.withColumn("best", best)
         .groupBy("id", "body", "wrapped", "rule", "license", "n", F.col("at").alias("first"), "last")
-        .agg(F.min("best").alias("best")).filter(F.col("best") == F.col("rule"))
+        .agg(F.min("best").alias("best"), F.collect_list("place.block").alias("blocks")).filter(F.col("best") == F.col("rule"))
     )
-    # by lines if it can be read so; only what needs unwrapped lines is taken from the second reading
-    plain = F.min("wrapped").over(Window.partitionBy("id", "body", "rule"))
-    return standing.withColumn("plain", plain).filter(F.col("wrapped") == F.col("plain")).select(
+    # a match that needs unwrapped lines goes where the same rule matches by lines at the same place
+    plain = F.min("wrapped").over(Window.partitionBy("id", "body", "rule", "block"))
+    placed = standing.withColumn("block", F.explode("blocks")).withColumn("plain", plain)
+    once = placed.groupBy("id", "body", "wrapped", "rule", "license", "first", "last").agg(F.min("plain").alias("plain"))
+    return once.filter(F.col("wrapped") == F.col("plain")).select(
         F.col("id").alias(id), "license", F.col("first").alias("first_sentence"),
         F.col("last").alias("last_sentence"), "wrapped")
