@@ -18,9 +18,11 @@ from ledgerlens.llm.line_dedup import dedup_lines
 from ledgerlens.llm.near_dedup import near_duplicates
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.perplexity_rules import judge_quality
+from ledgerlens.llm.secret_scan import find_secrets
 from ledgerlens.llm.separator_scan import count_tokens
 from ledgerlens.llm.sharding import shard_documents
 from ledgerlens.llm.url_filter import UNWANTED, judge_urls, site_rule
+from ledgerlens.llm.whitening import whiten
 
 #: Sites that are allowed or blocked whatever else their URLs hold.
 SITES = [
@@ -93,3 +95,23 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every page's URL is allowed or blocked, and by which rule."""
     return judge_urls(read_table(spark, folder, "pages"), SITES + UNWANTED)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds credentials, with counts of those in known forms."""
+    found = find_secrets(read_table(spark, folder, "documents"))
+    known = F.filter("secrets", lambda s: s.kind != "random")
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's coordinates along the eight directions in which vectors differ most."""
+    return whiten(read_table(spark, folder, "embeddings"))
