@@ -92,6 +92,8 @@ def identifier_pairs(ordinary: np.ndarray) -> np.ndarray:
     for separator in range(_SIGNS - 4, _SIGNS - 1):
         joined[:-1, separator] += ends
         joined[separator, :-1] += begins
+    marks = np.arange(_SIGNS - 6, _SIGNS - 1)
+    joined[marks, marks] += ends.sum()  # lines drawn with one sign
     hump = np.zeros_like(ordinary)
     np.add.at(hump, (slice(0, _SIGNS - 1), _CAPITAL[:-1]), np.outer(ends, begins / max(begins.sum(), 1)))
     follow = ordinary / np.maximum(ordinary.sum(1, keepdims=True), 1)
