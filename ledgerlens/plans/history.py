@@ -28,10 +28,14 @@ from ledgerlens.plans.features import (
     loan_features,
     window_activity,
 )
+from ledgerlens.sources.raw import BANK_TABLES, table_path
 from ledgerlens.sources.store import (
     VersionedTable,
     partition_values,
     replace_partitions,
+    replace_table,
+    shared_folder,
+    tables_stamp,
     work_path,
 )
 from ledgerlens.sources.typed import TypedTables, typed_tables
@@ -61,6 +65,12 @@ def _clustered(frame: DataFrame, key: str, n_dates: int) -> DataFrame:
     return frame.repartition(n_dates * k, "feature_date", F.pmod(F.xxhash64(key), F.lit(k)))
 
 
+def missing_dates(spark: SparkSession, path: str, dates: Sequence) -> list[_dt.date]:
+    """Those of ``dates`` that the history at ``path`` does not hold, in order."""
+    have = partition_values(spark, path, "feature_date")
+    return sorted(as_date(d) for d in dates if as_date(d).isoformat() not in have)
+
+
 def backfill(tables: TypedTables, kind: str, dates: Sequence, path: str,
              dates_per_job: int = 12, activity: DataFrame | None = None, rebuild: bool = False) -> list[_dt.date]:
     """Write the ``kind`` snapshots of ``dates`` that ``path`` does not hold yet.
@@ -74,9 +84,7 @@ def backfill(tables: TypedTables, kind: str, dates: Sequence, path: str,
     computed once for all jobs.  Returns the dates written.
     """
     builder, key, _ = BUILDERS[kind]
-    spark = tables.spark
-    have = set() if rebuild else partition_values(spark, path, "feature_date")
-    todo = sorted(as_date(d) for d in dates if as_date(d).isoformat() not in have)
+    todo = sorted(map(as_date, dates)) if rebuild else missing_dates(tables.spark, path, dates)
     if activity is None and kind != "loan_features" and len(todo) > dates_per_job:
         activity = window_activity(tables, todo).checkpoint()
     for i in range(0, len(todo), dates_per_job):
@@ -99,45 +107,53 @@ def read_history(spark: SparkSession, kind: str, path: str, dates: Sequence | No
     return df
 
 
+def histories_root(spark: SparkSession, base: str) -> str:
+    """Where the histories of the landing tables in ``base`` are kept unless a job names a folder.
+
+    It is the same for every job as long as the tables stay as they are.
+    Landing tables that were delivered anew get a folder, and histories, of their own.
+    """
+    return f"{shared_folder(spark)}/ledgerlens/histories/{tables_stamp(spark, [table_path(base, n) for n in BANK_TABLES])}"
+
+
 def build_history(spark: SparkSession, base: str, kind: str, dates: Sequence | None = None,
-                  path: str | None = None) -> DataFrame:
-    """Backfill ``kind`` over ``dates`` (month ends by default) into ``path`` and read it back."""
-    return build_histories(spark, base, [kind], dates, {kind: path} if path else None)[kind]
+                  root: str | None = None) -> DataFrame:
+    """The ``kind`` history over ``dates`` (month ends by default); see ``build_histories``."""
+    return build_histories(spark, base, [kind], dates, root)[kind]
 
 
 def build_histories(spark: SparkSession, base: str, kinds: Sequence[str], dates: Sequence | None = None,
-                    paths: dict[str, str] | None = None) -> dict[str, DataFrame]:
-    """Backfill several snapshot kinds over the same dates and read them back.
+                    root: str | None = None) -> dict[str, DataFrame]:
+    """Histories of several snapshot kinds over the same dates, stored under ``root``.
 
-    When both client and account histories are built, their trailing-window
-    account activity is computed once and checkpointed.
+    Dates that are stored already are read, not built, so the second job that
+    needs a history finds it.  When both client and account snapshots are
+    missing, their trailing-window account activity is computed once and checkpointed.
     """
-    dates = list(dates) if dates is not None else history_dates()
+    dates = [as_date(d) for d in dates] if dates is not None else history_dates()
+    root = (root or histories_root(spark, base)).rstrip("/")
     tables = typed_tables(spark, base)
-    activity = None
-    if {"customer_features", "account_features"} <= set(kinds):
-        activity = window_activity(tables, dates).checkpoint()
-    out = {}
+    missing = {k: missing_dates(spark, f"{root}/{k}", dates) for k in kinds}
+    shared = [missing.get(k, []) for k in ("customer_features", "account_features")]
+    activity = window_activity(tables, sorted({*shared[0], *shared[1]})).checkpoint() if all(shared) else None
     for kind in kinds:
-        path = (paths or {}).get(kind) or work_path(spark, f"{kind}_history")
-        backfill(tables, kind, dates, path, activity=activity)
-        out[kind] = read_history(spark, kind, path, dates)
-    return out
+        backfill(tables, kind, missing[kind], f"{root}/{kind}", activity=activity)
+    return {kind: read_history(spark, kind, f"{root}/{kind}", dates) for kind in kinds}
 
 
-def account_feature_history(spark: SparkSession, base: str) -> DataFrame:
+def account_feature_history(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Account snapshots for every month end of the ledger span."""
-    return build_history(spark, base, "account_features")
+    return build_history(spark, base, "account_features", root=root)
 
 
-def customer_feature_history(spark: SparkSession, base: str) -> DataFrame:
+def customer_feature_history(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Client snapshots for every month end of the ledger span."""
-    return build_history(spark, base, "customer_features")
+    return build_history(spark, base, "customer_features", root=root)
 
 
-def loan_feature_history(spark: SparkSession, base: str) -> DataFrame:
+def loan_feature_history(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Loan snapshots for every month end of the ledger span."""
-    return build_history(spark, base, "loan_features")
+    return build_history(spark, base, "loan_features", root=root)
 
 
 def snapshots(tables: TypedTables, as_of) -> dict[str, DataFrame]:
@@ -158,19 +174,22 @@ def snapshots(tables: TypedTables, as_of) -> dict[str, DataFrame]:
 def publish(tables: TypedTables, as_of, root: str, validate: bool = True) -> DataFrame:
     """Build the three snapshots for one as-of date and write each under ``root``.
 
-    With ``validate`` the account and loan snapshots are checked against their rules first and
-    nothing is written when any rule is violated.  Each table is
-    partitioned by ``feature_date`` and only the as-of partition is
-    replaced.  Returns (table_name, feature_date, rows_written) counted from
-    the written partitions.
+    Each snapshot is computed once, into a staging folder.  With ``validate`` all three are
+    checked there against their rules, and nothing is published when any rule is
+    violated.  Each published table is partitioned by ``feature_date`` and only
+    the as-of partition is replaced.  Returns (table_name, feature_date,
+    rows_written) counted from the published partitions.
     """
-    from ledgerlens.plans.quality import assert_publishable, validate_features
+    from ledgerlens.plans.quality import assert_publishable, validate_snapshots
 
     spark = tables.spark
     d = as_date(as_of)
-    frames = snapshots(tables, d)
+    staging, frames = work_path(spark, "staged"), {}
+    for name, frame in snapshots(tables, d).items():
+        replace_table(frame, f"{staging}/{name}")
+        frames[name] = spark.read.schema(frame.schema).parquet(f"{staging}/{name}")
     if validate:
-        assert_publishable(validate_features(frames["account_features"], frames["loan_features"]))
+        assert_publishable(validate_snapshots(frames))
     counts = []
     for name, frame in frames.items():
         path = f"{root.rstrip('/')}/{name}"
@@ -180,18 +199,21 @@ def publish(tables: TypedTables, as_of, root: str, validate: bool = True) -> Dat
     return spark.createDataFrame(counts, "table_name string, feature_date date, rows_written bigint")
 
 
-def publish_features(spark: SparkSession, base: str, as_of=defaults.AS_OF) -> DataFrame:
-    """Publish the client, account and loan snapshots of one date and report rows written."""
-    return publish(typed_tables(spark, base), as_of, work_path(spark, "published"))
+def publish_features(spark: SparkSession, base: str, as_of=defaults.AS_OF, root: str | None = None) -> DataFrame:
+    """Publish the client, account and loan snapshots of one date and report rows written.
+
+    They go where retrieval finds the histories of these landing tables, or under ``root``.
+    """
+    return publish(typed_tables(spark, base), as_of, root or histories_root(spark, base))
 
 
-def materialize_latest(spark: SparkSession, base: str) -> DataFrame:
+def materialize_latest(spark: SparkSession, base: str, histories: str | None = None) -> DataFrame:
     """Latest account features per key, built in two runs that merge newest-wins.
 
     Run 1 materialises 2025; run 2 then materialises 2023-2024 and merges,
     so the stored table must still hold the 2025-11-30 snapshots.
     """
-    hist = build_history(spark, base, "account_features")
+    hist = build_history(spark, base, "account_features", root=histories)
     table = VersionedTable(spark, work_path(spark, "account_features_latest"))
     materialize(hist, table, "account_id", "feature_date", _dt.date(2025, 1, 1), _dt.date(2025, 11, 30))
     materialize(hist, table, "account_id", "feature_date", _dt.date(2023, 1, 1), _dt.date(2024, 12, 31))

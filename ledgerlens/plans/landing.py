@@ -13,7 +13,7 @@ from ledgerlens.functions.dates import month_key
 from ledgerlens.plans import defaults
 from ledgerlens.plans.history import snapshots
 from ledgerlens.sources.catalog import NamedTables, save_named
-from ledgerlens.sources.delimited import read_delimited, write_delimited
+from ledgerlens.sources.delimited import holds_line_breaks, read_delimited, write_delimited
 from ledgerlens.sources.ingest import ingest
 from ledgerlens.sources.raw import BANK_TABLES, RAW_SCHEMAS
 from ledgerlens.sources.store import replace_partitions, work_path
@@ -50,8 +50,9 @@ def catalog_refresh(spark: SparkSession, base: str, database: str = "bank", as_o
 def delimited_roundtrip_scan(spark: SparkSession, base: str) -> DataFrame:
     """Write the ledger as delimited text and read it back with the declared schema."""
     path = work_path(spark, "trans_text")
-    write_delimited(typed_tables(spark, base).raw.trans, path)
-    return read_delimited(spark, path, RAW_SCHEMAS["trans"])
+    ledger = typed_tables(spark, base).raw.trans
+    write_delimited(ledger, path)
+    return read_delimited(spark, path, RAW_SCHEMAS["trans"], multiline=holds_line_breaks(ledger))
 
 
 def write_ledger_by_month(ledger: DataFrame, path: str) -> None:

@@ -8,6 +8,7 @@ storage that every executor can reach.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -67,6 +68,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def tables_stamp(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes when one of the tables at ``paths`` is written anew or grows.
+
+    It stands for each table's modification time, size and number of files.
+    """
+    facts = []
+    for path in paths:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        size = fs.getContentSummary(hpath)
+        facts.append(f"{path} {fs.getFileStatus(hpath).getModificationTime()} {size.getLength()} {size.getFileCount()}")
+    return hashlib.sha256("\n".join(facts).encode()).hexdigest()[:16]
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
     """Values of partition ``column`` committed at ``path``, from the names of its folders.
 

@@ -14,7 +14,7 @@ from ledgerlens.plans.features import ACCOUNT_FEATURES, account_features
 from ledgerlens.sources.store import replace_table, work_path
 from ledgerlens.sources.typed import typed_tables
 from ledgerlens.streaming import ledger_streams as ls
-from ledgerlens.streaming.sinks import ChangelogTable
+from ledgerlens.streaming.sinks import ChangelogTable, read_sink
 
 DAILY_COLUMNS = ("account_id", "trans_date", "n_rows", "credit_amount", "debit_amount", "other_amount",
                  "salary_amount", "closing_balance")
@@ -23,8 +23,8 @@ DAILY_COLUMNS = ("account_id", "trans_date", "n_rows", "credit_amount", "debit_a
 def stream_trans_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Typed ledger ingested from the ledger stream, one row per transaction."""
     root = work_path(spark, "stream_ledger")
-    ls.ingest_trans_stream(ls.stream_table(spark, base, "trans"), f"{root}/ledger", f"{root}/checkpoint")
-    return ls.read_ingested_ledger(spark, f"{root}/ledger")
+    schema = ls.ingest_trans_stream(ls.stream_table(spark, base, "trans"), f"{root}/ledger", f"{root}/checkpoint")
+    return ls.read_ingested_ledger(spark, f"{root}/ledger", schema)
 
 
 def stream_account_daily_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -46,9 +46,9 @@ def stream_current_balance(spark: SparkSession, base: str) -> DataFrame:
 def stream_large_txn_alerts(spark: SparkSession, base: str, threshold: float = 50000.0) -> DataFrame:
     """One alert per large outgoing transaction arriving on the ledger stream."""
     root = work_path(spark, "stream_alerts")
-    ls.large_txn_alert_stream(ls.stream_table(spark, base, "trans"), f"{root}/alerts", f"{root}/checkpoint",
-                              threshold)
-    return spark.read.parquet(f"{root}/alerts")
+    trans = ls.stream_table(spark, base, "trans")
+    schema = ls.large_txn_alert_stream(trans, f"{root}/alerts", f"{root}/checkpoint", threshold)
+    return read_sink(spark, f"{root}/alerts", schema)
 
 
 def stream_client_daily_flows(spark: SparkSession, base: str) -> DataFrame:
@@ -67,7 +67,6 @@ def stream_request_scoring_join(spark: SparkSession, base: str, as_of=defaults.A
     replace_table(account_features(typed_tables(spark, base), [as_of]), f"{root}/features")
     features = spark.read.parquet(f"{root}/features")
     requests = ls.stream_table(spark, base, "feature_request").select("request_id", "account_id", "event_timestamp")
-    ls.request_scoring_stream(requests, features, f"{root}/scored", f"{root}/checkpoint",
-                              fields=ACCOUNT_FEATURES)
-    return spark.read.parquet(f"{root}/scored").select(
+    schema = ls.request_scoring_stream(requests, features, f"{root}/scored", f"{root}/checkpoint", fields=ACCOUNT_FEATURES)
+    return read_sink(spark, f"{root}/scored", schema).select(
         "request_id", "account_id", F.col("event_timestamp"), *ACCOUNT_FEATURES)

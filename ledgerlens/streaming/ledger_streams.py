@@ -20,12 +20,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.functions.codes import CREDIT, DEBIT, SALARY, WITHDRAWAL
 from ledgerlens.functions.dates import month_key, parse_yymmdd
 from ledgerlens.sources.raw import RAW_SCHEMAS
 from ledgerlens.sources.typed import TRANS_COLUMNS, typed_trans
-from ledgerlens.streaming.sinks import ChangelogTable
+from ledgerlens.streaming.sinks import ChangelogTable, read_sink
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -39,20 +40,28 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
-def _run(writer, checkpoint: str, sink: str | None = None) -> None:
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    query = q.start(sink) if sink else q.start()
-    query.awaitTermination()
+def _append(rows: DataFrame, checkpoint: str, sink: str, partition_by: Sequence[str] = ()) -> StructType:
+    """Append ``rows`` to the files at ``sink``; returns their schema, for reading them back."""
+    writer = rows.writeStream.format("parquet").outputMode("append").partitionBy(*partition_by)
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink).awaitTermination()
+    return rows.schema
 
 
-def ingest_trans_stream(raw: DataFrame, sink: str, checkpoint: str) -> None:
+def _upsert(rows: DataFrame, checkpoint: str, table: ChangelogTable) -> None:
+    """Write the rows that each micro-batch updates to ``table``."""
+    table.schema = rows.schema
+    writer = rows.writeStream.outputMode("update").foreachBatch(table.foreach_batch())
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def ingest_trans_stream(raw: DataFrame, sink: str, checkpoint: str) -> StructType:
     """Append each new transaction once to the typed ledger (partitioned by value month)."""
     typed = typed_trans(raw.dropDuplicates(["trans_id"])).withColumn("month", month_key("trans_date"))
-    _run(typed.writeStream.format("parquet").outputMode("append").partitionBy("month"), checkpoint, sink)
+    return _append(typed, checkpoint, sink, ["month"])
 
 
-def read_ingested_ledger(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(*TRANS_COLUMNS)
+def read_ingested_ledger(spark: SparkSession, sink: str, schema: StructType | None = None) -> DataFrame:
+    return read_sink(spark, sink, schema).select(*TRANS_COLUMNS)
 
 
 def daily_summary_stream(raw: DataFrame, table: ChangelogTable, checkpoint: str,
@@ -74,7 +83,7 @@ def daily_summary_stream(raw: DataFrame, table: ChangelogTable, checkpoint: str,
         *[F.coalesce(c, zero).alias(c) for c in ("credit_amount", "debit_amount", "other_amount", "salary_amount")],
         "closing_balance",
     )
-    _run(out.writeStream.outputMode("update").foreachBatch(table.foreach_batch()), checkpoint)
+    _upsert(out, checkpoint, table)
 
 
 def current_balance_stream(raw: DataFrame, table: ChangelogTable, checkpoint: str) -> None:
@@ -87,18 +96,18 @@ def current_balance_stream(raw: DataFrame, table: ChangelogTable, checkpoint: st
     order = F.struct("trans_date", "trans_id")
     agg = t.groupBy("account_id").agg(F.max_by(F.struct("trans_date", "trans_id", "balance"), order).alias("x"))
     out = agg.select("account_id", "x.trans_date", "x.trans_id", "x.balance")
-    _run(out.writeStream.outputMode("update").foreachBatch(table.foreach_batch()), checkpoint)
+    _upsert(out, checkpoint, table)
 
 
 def large_txn_alert_stream(raw: DataFrame, sink: str, checkpoint: str, threshold: float = 50000.0,
-                           outgoing: Sequence[str] = (DEBIT, WITHDRAWAL)) -> None:
+                           outgoing: Sequence[str] = (DEBIT, WITHDRAWAL)) -> StructType:
     """One alert per outgoing transaction of at least ``threshold``; repeats raise none.
 
     The filter runs before de-duplication, so the state holds alerted ids only.
     """
     flagged = raw.filter(F.col("type").isin(*outgoing) & (F.col("amount") >= F.lit(threshold)))
     alerts = flagged.dropDuplicates(["trans_id"]).select("trans_id", "account_id", "date", "type", "amount")
-    _run(alerts.writeStream.format("parquet").outputMode("append"), checkpoint, sink)
+    return _append(alerts, checkpoint, sink)
 
 
 def client_daily_flow_stream(raw: DataFrame, links: DataFrame, table: ChangelogTable, checkpoint: str,
@@ -119,11 +128,11 @@ def client_daily_flow_stream(raw: DataFrame, links: DataFrame, table: ChangelogT
     )
     out = agg.select("client_id", "trans_date", F.coalesce("credit", F.lit(0.0)).alias("credit"),
                      F.coalesce("debit", F.lit(0.0)).alias("debit"), "n_rows")
-    _run(out.writeStream.outputMode("update").foreachBatch(table.foreach_batch()), checkpoint)
+    _upsert(out, checkpoint, table)
 
 
 def request_scoring_stream(requests: DataFrame, features: DataFrame, sink: str, checkpoint: str,
-                           key: str = "account_id", fields: Sequence[str] = ()) -> None:
+                           key: str = "account_id", fields: Sequence[str] = ()) -> StructType:
     """Enrich each arriving request with stored latest features (stream-static left join).
 
     ``features`` should be a stored table (one row per key) so every
@@ -131,4 +140,4 @@ def request_scoring_stream(requests: DataFrame, features: DataFrame, sink: str,
     """
     right = features.select(key, *fields)
     out = requests.join(right, key, "left")
-    _run(out.writeStream.format("parquet").outputMode("append"), checkpoint, sink)
+    return _append(out, checkpoint, sink)

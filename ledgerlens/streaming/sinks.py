@@ -14,18 +14,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerlens.operators.windows import latest_per_key
-from ledgerlens.sources.store import partition_values
+from ledgerlens.sources.store import partition_values, path_exists
 
 BATCH_COLUMN = "batch_id"
 
 
+def read_sink(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    """What a stream has written to ``path``.  With the rows' ``schema``, that may be nothing at all."""
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 class ChangelogTable:
     """Rows versioned by batch id; the current table is the newest row per key."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None):
+        """``schema`` is that of the rows; with it, a table that has no batch yet reads as empty."""
         self.spark = spark
+        self.schema = schema
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
@@ -50,7 +60,8 @@ class ChangelogTable:
 
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows: per key, the row of the newest batch."""
-        df = self.spark.read.parquet(self.path)
+        schema = StructType([*self.schema.fields, StructField(BATCH_COLUMN, LongType())]) if self.schema else None
+        df = read_sink(self.spark, self.path, schema)
         cols = list(columns) if columns else [c for c in df.columns if c != BATCH_COLUMN]
         return latest_per_key(df, self.keys, BATCH_COLUMN, [*cols, BATCH_COLUMN]).select(*cols)
 

@@ -136,3 +136,43 @@ def test_incremental_snapshot_over_a_gap_keeps_all_accounts(spark, sf0001, table
     VersionedTable(spark, root).write_next(account_features(tables, [dt.date(2025, 11, 27)]))
     got = incremental_account_features(spark, sf0001, root, dt.date(2025, 11, 30))
     assert sorted(got.collect()) == sorted(account_features(tables, [dt.date(2025, 11, 30)]).collect())
+
+
+def test_second_retrieval_builds_no_date_and_returns_the_same(spark, sf0001, monkeypatch):
+    from ledgerlens.plans import history
+    from ledgerlens.plans.retrieval import feature_service_retrieval, latest_feature_lookup
+
+    root = work_path(spark, "histories")
+    first = feature_service_retrieval(spark, sf0001, root)
+    built = []
+    monkeypatch.setattr(history, "BUILDERS", {k: (lambda *a, **b: built.append(a), *v[1:]) for k, v in history.BUILDERS.items()})
+    monkeypatch.setattr(history, "window_activity", lambda *a: built.append(a))
+    again = feature_service_retrieval(spark, sf0001, root)
+    assert not built and again.exceptAll(first).count() == first.exceptAll(again).count() == 0
+    requests = typed_tables(spark, sf0001).feature_request
+    latest = latest_feature_lookup(spark, sf0001, root)
+    assert not built and latest.select(*requests.columns).exceptAll(requests).count() == 0 and latest.count() == requests.count()
+
+
+def test_histories_are_found_again_until_landing_tables_change(spark, tmp_path, sf0001):
+    import shutil
+
+    from ledgerlens.plans.history import histories_root
+
+    base = shutil.copytree(sf0001, tmp_path / "landing")
+    first = histories_root(spark, str(base))
+    assert histories_root(spark, str(base)) == first != histories_root(spark, sf0001)
+    spark.read.parquet(f"{sf0001}/loan.parquet").limit(3).toPandas().to_parquet(base / "loan.parquet")
+    assert histories_root(spark, str(base)) != first
+
+
+def test_bad_client_snapshot_publishes_nothing(spark, tables, monkeypatch):
+    from ledgerlens.plans import history
+    from ledgerlens.sources.store import path_exists
+
+    root, sound = work_path(spark, "pub"), history.snapshots
+    monkeypatch.setattr(history, "snapshots", lambda t, d: {
+        k: f.withColumn("customer_num_cards", F.lit(-1).cast("long")) if k == "customer_features" else f for k, f in sound(t, d).items()})
+    with pytest.raises(ValueError, match="customer_features.negative_count"):
+        publish(tables, dt.date(2025, 11, 30), root)
+    assert not path_exists(spark, root)

@@ -9,7 +9,7 @@ from ledgerlens.plans.features import account_features
 from ledgerlens.plans.landing import catalog_refresh
 from ledgerlens.plans.views import ACCOUNT_VIEW, read_view
 from ledgerlens.sources.catalog import save_named
-from ledgerlens.sources.delimited import read_delimited, write_delimited
+from ledgerlens.sources.delimited import holds_line_breaks, read_delimited, write_delimited
 from ledgerlens.sources.ingest import ingest
 from ledgerlens.sources.raw import RAW_SCHEMAS
 from ledgerlens.sources.store import path_exists, work_path
@@ -26,10 +26,23 @@ def test_delimited_round_trip_keeps_odd_values(spark):
     write_delimited(df, path)
     text = b"".join(open(f, "rb").read() for f in __import__("glob").glob(f"{path.replace('file:', '')}/*.csv"))
     assert b"\r\n" in text and b"?" in text
-    back = read_delimited(spark, path, RAW_SCHEMAS["trans"])
+    assert holds_line_breaks(df) and not holds_line_breaks(df.filter("trans_id < 3"))
+    back = read_delimited(spark, path, RAW_SCHEMAS["trans"], multiline=True)
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_one_large_delimited_file_is_read_by_many_tasks(spark):
+    df = spark.range(200_000).selectExpr("id AS a", "concat('text ', id) AS b").coalesce(1)
+    path = work_path(spark, "text")
+    write_delimited(df, path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        back = read_delimited(spark, path, df.schema)
+        assert back.rdd.getNumPartitions() > 3 and back.exceptAll(df).count() == 0 and back.count() == 200_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_delimited_inference_reads_question_marks_as_null(spark):
     # Made-up district-like rows where '?' marks a missing number.
     df = spark.createDataFrame([(1, "?", 2.5), (2, "7", None)], "a1 int, a15 string, a12 double")

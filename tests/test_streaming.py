@@ -97,3 +97,38 @@ def test_streams_read_single_files_and_growing_folders(spark, sf0001):
     want = sorted(r.trans_id for r in big.collect())
     for name in ("alerts", "single"):
         assert sorted(r.trans_id for r in spark.read.parquet(f"{work}/{name}").collect()) == want != []
+
+
+def test_streams_over_empty_tables_return_no_rows(spark, sf0001, tmp_path):
+    from ledgerlens.streaming import jobs
+
+    for table, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (jobs.stream_trans_ingest, jobs.stream_account_daily_summary, jobs.stream_current_balance,
+                jobs.stream_large_txn_alerts, jobs.stream_client_daily_flows, jobs.stream_request_scoring_join):
+        filled = job(spark, sf0001)
+        assert job(spark, str(tmp_path)).collect() == [] and filled.count() > 0
+
+
+def test_client_flows_and_scoring_survive_restarts(spark, sf0001):
+    inbox, work = _landing_dir(), _landing_dir()
+    links = typed_tables(spark, sf0001).disp.select("client_id", "account_id").distinct()
+    for deliver in _arrivals(spark, sf0001, inbox):
+        deliver()
+        raw = spark.readStream.schema(RAW_SCHEMAS["trans"]).option("recursiveFileLookup", "true").parquet(inbox)
+        table = ChangelogTable(spark, f"{work}/flows", ["client_id", "trans_date"])  # as after a restart
+        ls.client_daily_flow_stream(raw, links, table, f"{work}/ck1")
+    postings = typed_tables(spark, sf0001).trans.dropDuplicates(["trans_id"]).filter("trans_date IS NOT NULL")
+    want = postings.join(links, "account_id").groupBy("client_id", "trans_date").agg(F.count(F.lit(1)).alias("n"))
+    got = table.read(["client_id", "trans_date", "n_rows"])
+    assert sorted(got.collect()) == sorted(want.collect())
+
+    requests = spark.read.schema(RAW_SCHEMAS["feature_request"]).parquet(f"{sf0001}/feature_request.parquet")
+    features = typed_tables(spark, sf0001).account.selectExpr("account_id", "district_id AS x")
+    for i in range(3):
+        requests.filter(F.col("request_id") % 3 == i).coalesce(1).write.parquet(f"{inbox}/requests/{i}")
+        raw = spark.readStream.schema(RAW_SCHEMAS["feature_request"]).option("recursiveFileLookup", "true").parquet(f"{inbox}/requests")
+        schema = ls.request_scoring_stream(raw, features, f"{work}/scored", f"{work}/ck2", fields=["x"])
+    want = requests.join(features, "account_id", "left")
+    assert spark.read.schema(schema).parquet(f"{work}/scored").exceptAll(want.select(*schema.names)).count() == 0
+    assert spark.read.parquet(f"{work}/scored").count() == requests.count()
