@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.frames import chunks, offsets, stored
+from ledgerlens.llm.frames import chunks, offsets, received, sent, stored
 
 #: Stands for the end of a text; no word contains a line end.
 END = b"\n"
@@ -213,11 +213,11 @@ def score_texts(docs: DataFrame, training: DataFrame, classes: int = 64, own_uni
     share = (table.sum(0) + 1) / (table.sum() + classes)
     moves = np.log10((table + share) / (table.sum(1, keepdims=True) + 1))
     spread = np.log10(class_tokens + _ADDED * (class_words + 1))
-    model = spark.sparkContext.broadcast((words, seen, units, member, moves, spread))
+    model = sent(spark, (words, seen, units, member, moves, spread))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text, and one for each of its words whose count isn't at hand."""
-        words, seen, units, member, moves, spread = model.value
+        words, seen, units, member, moves, spread = received(model)
         numbers = _Numbers(words)
         known = member[np.fromiter(map(units.of, words), np.int64, len(words))]
         start, worth = member[units.of(END)], np.log10(seen + _ADDED)

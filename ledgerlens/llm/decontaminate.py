@@ -9,6 +9,8 @@ this reaches the window, the document holds a benchmark passage.
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -97,29 +99,44 @@ class ItemAutomaton:
                 self.link[new] = self._exact(state, word)
             last = new
 
-    def passages(self, words: list[int]) -> tuple[list[tuple[int, int]], set[str | None]]:
-        """Places ``(first, behind last)`` of all passages among ``words``, and the items that hold them."""
-        state = matched = 0
-        places, items = [], set()
-        for end, word in enumerate(words, 1):
-            while state and word not in self.next[state]:
-                state = self.link[state]
-                matched = self.length[state]
-            if word not in self.next[state]:
-                continue
-            state = self.next[state][word]
-            matched += 1
-            if matched >= self.window:
-                places.append((end - self.window, end))
-                items |= self.names[self.ending[state]]
-            short = self.short[state]
-            while short > 0:
-                for length, names in self.whole[short].items():
-                    if length <= matched:
-                        places.append((end - length, end))
-                        items |= names
-                short = self.short[self.link[short]]
-        return places, items
+    def packed(self) -> dict[str, object]:
+        """The automaton for tasks: all moves in two flat arrays, in order of state and word, instead of a table for each state."""
+        moves = np.fromiter((k for state, table in enumerate(self.next) for word, to in table.items() for k in (state << 32 | word, to)), np.int64)
+        keys, targets = moves.reshape(-1, 2).T
+        order = np.argsort(keys)
+        flat = {"keys": keys[order], "targets": targets[order], "link": self.link, "length": self.length, "ending": self.ending, "short": self.short}
+        return {name: array("q", np.asarray(values, np.int64).tobytes()) for name, values in flat.items()} | {
+            "words": self.words, "names": self.names, "whole": self.whole, "window": self.window, "shortest": self.shortest}
+
+
+def passages(items: dict[str, object], words: list[int]) -> tuple[list[tuple[int, int]], set[str | None]]:
+    """Places ``(first, behind last)`` of all passages of a packed automaton among ``words``, and the items that hold them."""
+    keys, targets, link, length = items["keys"], items["targets"], items["link"], items["length"]
+    state = matched = 0
+    places, found = [], set()
+    for end, word in enumerate(words, 1):
+        while True:
+            at = bisect_left(keys, state << 32 | word)
+            moves = at < len(keys) and keys[at] == state << 32 | word
+            if moves or not state:
+                break
+            state = link[state]
+            matched = length[state]
+        if not moves:
+            continue
+        state = targets[at]
+        matched += 1
+        if matched >= items["window"]:
+            places.append((end - items["window"], end))
+            found |= items["names"][items["ending"][state]]
+        short = items["short"][state]
+        while short > 0:
+            for size, names in items["whole"][short].items():
+                if size <= matched:
+                    places.append((end - size, end))
+                    found |= names
+            short = items["short"][link[short]]
+    return places, found
 
 
 def _merged(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -144,10 +161,11 @@ def _without(text: bytes, places: list[tuple[int, int]]) -> bytes:
 
 def _scan(rows: DataFrame, items: list[tuple[str | None, list[bytes]]], window: int) -> DataFrame:
     """Adds the passages of ``items`` to ``places`` and ``items`` of ``rows``."""
-    automaton = rows.sparkSession.sparkContext.broadcast(ItemAutomaton(items, window))
+    automaton = rows.sparkSession.sparkContext.broadcast(ItemAutomaton(items, window).packed())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = automaton.value
+        known_words = items["words"]
         for batch in batches:
             texts = batch.column("text").to_pylist()
             places, names = (batch.column(k).to_pylist() for k in ("places", "items"))
@@ -156,17 +174,17 @@ def _scan(rows: DataFrame, items: list[tuple[str | None, list[bytes]]], window:
                 split = [words_of(t) for t in texts[low:high]]
                 starts = offsets(map(len, split))
                 counts.append(np.diff(starts))
-                flat = np.fromiter((items.words.get(w, -1) for words in split for w in words), np.int64, starts[-1])
+                flat = np.fromiter((known_words.get(w, -1) for words in split for w in words), np.int64, starts[-1])
                 # only runs of benchmark words that are long enough are walked; they end with their document
                 known = np.zeros(len(flat) + len(split) + 1, np.int8)
                 place = np.arange(len(flat)) + np.repeat(np.arange(len(split)), np.diff(starts)) + 1
                 known[place] = flat >= 0
                 steps = np.diff(known)
                 begins, ends = np.flatnonzero(steps == 1) + 1, np.flatnonzero(np.append(steps, -known[-1]) == -1) + 1
-                long = ends - begins >= items.shortest
+                long = ends - begins >= items["shortest"]
                 for begin, size in zip(np.searchsorted(place, begins[long]), (ends - begins)[long]):
                     owner = int(np.searchsorted(starts, begin, "right")) - 1
-                    found, held = items.passages(flat[begin:begin + size].tolist())
+                    found, held = passages(items, flat[begin:begin + size].tolist())
                     if found:
                         shift = int(begin - starts[owner])
                         places[low + owner] = [
@@ -186,7 +204,7 @@ def _scan(rows: DataFrame, items: list[tuple[str | None, list[bytes]]], window:
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, most_percent: int = 5,
-                       block_chars: int = 20_000_000, id: str = "item_id", text: str = "text") -> DataFrame:
+                       block_chars: int = 2_000_000, id: str = "item_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` as ``row``, with the benchmark passages each text holds.
 
     ``n_words`` counts the text's words, ``n_hit`` those inside a passage,
@@ -198,7 +216,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13,
 
     The automaton is sent to all tasks, so a benchmark of more than
     ``block_chars`` characters is cut into blocks, and the documents are read
-    once for each.
+    once for each.  Two million characters take 400 MB while Spark's driver
+    builds the automaton, and a tenth of that in a task.
     """
     items = benchmark.select(F.col(id).cast("string").alias("id"), F.col(text).cast("binary").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

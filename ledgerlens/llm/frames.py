@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.store import work_path
@@ -46,6 +48,16 @@ def numbered(df: DataFrame, groups: list[str], order: list[str], name: str) -> D
     )
 
 
+def sent(spark: SparkSession, value: object) -> Broadcast[bytes]:
+    """``value`` for all tasks; unlike in a plain broadcast, classes of this package travel with it."""
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
+def received(value: Broadcast[bytes]) -> object:
+    """Inside a task, what ``sent`` was given."""
+    return pickle.loads(value.value)
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 

@@ -116,7 +116,7 @@ def signatures(docs: DataFrame, id: str, text: str, shingle_words: int, bands: i
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1).to_pylist()
             for low, high in chunks(texts):
-                if len(hashes) > 1_000_000:
+                if len(hashes) > 200_000:
                     hashes.clear()
                 own = texts[low:high]
                 shingles, starts = shingle_sets(own, shingle_words, hashes)
