@@ -26,9 +26,13 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that earlier ones hold; those that consist of such passages go."""
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
     cut = F.col("lines_cut") > 0
-    rest = dedup_lines(docs).filter(~cut | F.col("text").rlike(r"\S"))
-    return rest.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    kept = dedup_lines(docs.select("doc_id", "text", rest)).filter(~cut | F.col("text").rlike(r"\S"))
+    columns = {c: F.col("rest")[c] for c in docs.columns if c != "text"} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(cut, F.length("text").cast("long")).otherwise(columns["n_chars"])
+    return kept.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
