@@ -43,7 +43,7 @@ class WordTokenizer:
     is encoded as ordinary text.
     """
 
-    def __init__(self, path: str, plain: bool = False, most: int = 800_000):
+    def __init__(self, path: str, plain: bool = False, most: int = 300_000):
         self.encoder = Tokenizer.from_file(path)
         self.encoder.encode_special_tokens = plain
         self.model = self.encoder.model
