@@ -27,6 +27,26 @@ SENTENCES = {
     "gpl-3-work": "This work is licensed under the GNU General Public License, version 3",
     "gpl-3-notice": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl-2-notice": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "gpl-2-program": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "gpl-2-only-program": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+    "gpl-3-program": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version",
+    "lgpl-2.1-library": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "lgpl-3-notice": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "agpl-3-notice": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "gpl-title": "GNU GENERAL PUBLIC LICENSE",
+    "lgpl-title": "GNU LESSER GENERAL PUBLIC LICENSE",
+    "agpl-title": "GNU AFFERO GENERAL PUBLIC LICENSE",
+    "gpl-2-version": "Version 2, June 1991",
+    "lgpl-2.1-version": "Version 2.1, February 1999",
+    "gpl-3-version": "Version 3, 29 June 2007",
+    "agpl-3-version": "Version 3, 19 November 2007",
+    "apache-title": "Apache License",
+    "apache-2-version": "Version 2.0, January 2004",
+    "mpl-2-title": "Mozilla Public License Version 2.0",
+    "epl-2-title": "Eclipse Public License - v 2.0",
+    "epl-2-notice": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "cc0-title": "CC0 1.0 Universal",
+    "cc0-notice": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
     "mpl-2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by-4": "Licensed under CC BY 4.0",
     "cc-by-sa-4": "Licensed under CC BY-SA 4.0",
@@ -35,6 +55,9 @@ SENTENCES = {
     "all-rights-reserved": "All rights reserved",
 }
 
+#: Rights that are reserved in the copyright line of a licensed work too; it counts only where nothing else is stated.
+RESERVED = "Proprietary"
+
 #: Licence rules in order of precedence: the licence and the sentences that state it.
 RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
@@ -48,12 +71,29 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl-3-notice"]),
     ("GPL-2.0-or-later", ["gpl-2-notice"]),
     ("GPL-3.0-only", ["gpl-3-work"]),
+    ("GPL-2.0-or-later", ["gpl-2-program"]),
+    ("GPL-2.0-only", ["gpl-2-only-program"]),
+    ("GPL-3.0-or-later", ["gpl-3-program"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-library"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-notice"]),
+    ("AGPL-3.0-or-later", ["agpl-3-notice"]),
+    ("GPL-2.0", ["gpl-title", "gpl-2-version"]),
+    ("GPL-3.0", ["gpl-title", "gpl-3-version"]),
+    ("LGPL-2.1", ["lgpl-title", "lgpl-2.1-version"]),
+    ("LGPL-3.0", ["lgpl-title", "gpl-3-version"]),
+    ("AGPL-3.0", ["agpl-title", "agpl-3-version"]),
+    ("Apache-2.0", ["apache-title", "apache-2-version"]),
+    ("MPL-2.0", ["mpl-2-title"]),
+    ("EPL-2.0", ["epl-2-title"]),
+    ("EPL-2.0", ["epl-2-notice"]),
+    ("CC0-1.0", ["cc0-title"]),
+    ("CC0-1.0", ["cc0-notice"]),
     ("MPL-2.0", ["mpl-2-notice"]),
     ("CC-BY-4.0", ["cc-by-4"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
     ("Unlicense", ["public-domain"]),
-    ("Proprietary", ["all-rights-reserved"]),
+    (RESERVED, ["all-rights-reserved"]),
 ]
 
 #: A sentence ends with one of these marks before a space; "v. 2.0" goes on.
@@ -95,7 +135,8 @@ def find_licenses(docs: DataFrame, rules: list[tuple[str, list[str]]] | None = N
 
     Sentences are counted from 0.  Up to ``max_gap`` other sentences, such as
     item numbers, may stand between two sentences of a rule.  Where matches
-    overlap, the earlier rule wins.  A statement that is found with and without
+    overlap, the earlier rule wins.  ``RESERVED`` is reported only for documents
+    that state no other licence.  A statement that is found with and without
     line ends counts once.  A null or empty text states nothing; rows that
     agree in id and text are reported once.
     """
@@ -126,6 +167,8 @@ def find_licenses(docs: DataFrame, rules: list[tuple[str, list[str]]] | None = N
     plain = F.min("wrapped").over(Window.partitionBy("id", "body", "rule", "block"))
     placed = standing.withColumn("block", F.explode("blocks")).withColumn("plain", plain)
     once = placed.groupBy("id", "body", "wrapped", "rule", "license", "first", "last").agg(F.min("plain").alias("plain"))
-    return once.filter(F.col("wrapped") == F.col("plain")).select(
+    licensed = F.max(F.col("license") != RESERVED).over(Window.partitionBy("id", "body"))
+    stated = once.filter(F.col("wrapped") == F.col("plain")).withColumn("licensed", licensed)
+    return stated.filter(~F.col("licensed") | (F.col("license") != RESERVED)).select(
         F.col("id").alias(id), "license", F.col("first").alias("first_sentence"),
         F.col("last").alias("last_sentence"), "wrapped")

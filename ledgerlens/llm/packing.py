@@ -1,7 +1,7 @@
 """Pack tokenised documents into training sequences of a fixed window.
 
 Documents longer than the window fill whole sequences with their first part;
-what remains is packed with the remains of others.  Lengths are rounded up to
+what remains is packed with the remains of others, short ones in bundles.  Lengths are rounded up to
 a grid, and all combinations of up to three grid lengths that fill a window
 are enumerated.  Non-negative least squares finds how often each combination
 should be used so that together they match the histogram of lengths.  Those
@@ -56,6 +56,21 @@ def token_pieces(docs: DataFrame, tokenizer: str, end: int, window: int, id: str
     return docs.select(F.col(id), F.col(text).cast("binary")).mapInArrow(cut, schema)
 
 
+def bundled(sizes: DataFrame, short: int) -> DataFrame:
+    """``piece, length, head, inner``: the first piece of each one's bundle, and where it starts there.
+
+    Pieces below ``short`` ids that were cut near each other are joined to bundles of three to four times that,
+    so that rounding up costs little however short texts are.  Others are bundles of their own.
+    """
+    small, near = F.col("length") < short, Window.partitionBy("near").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    dealt = sizes.withColumn("near", F.shiftright("piece", 12)).withColumn(
+        "before", F.coalesce(F.sum(F.when(small, F.col("length"))).over(near), F.lit(0)))
+    bundle = F.when(small, F.floor(F.col("before") / (3 * short))).otherwise(-1 - F.col("piece"))
+    whole = Window.partitionBy("near", "bundle")
+    return dealt.withColumn("bundle", bundle).select(
+        "piece", "length", F.min("piece").over(whole).alias("head"), (F.col("before") - F.min("before").over(whole)).alias("inner"))
+
+
 def fitting_counts(patterns: np.ndarray, wanted: np.ndarray, rounds: int = 400) -> np.ndarray:
     """Non-negative ``x`` that brings ``x @ patterns`` close to ``wanted`` in least squares.
 
@@ -133,7 +148,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int, window: int = 4096
     spark = docs.sparkSession
     pieces = stored(
         token_pieces(docs, tokenizer, end, window, id, text).withColumn("piece", F.monotonically_increasing_id()), "pieces")
-    sizes = pieces.select("piece", "length", F.ceil(F.col("length") / grid).cast("int").alias("units"))
+    members = bundled(pieces.select("piece", "length"), min(256, window // 8))
+    bundles = members.groupBy("head").agg(F.sum("length").alias("length")).withColumnRenamed("head", "piece")
+    sizes = stored(bundles.withColumn("units", F.ceil(F.col("length") / grid).cast("int")), "bundles")
     histogram = {r.units: r.n for r in sizes.groupBy("units").agg(F.count(F.lit(1)).alias("n")).collect()}
     table = seats(packing_plan(histogram, window // grid))
     table.sort()
@@ -154,6 +171,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int, window: int = 4096
     seated = numbered(sizes, ["units"], ["piece"], "number").mapInArrow(
         seat, "piece long, length long, sequence_id long, seat int")
     before = Window.partitionBy("sequence_id").orderBy("seat").rowsBetween(Window.unboundedPreceding, -1)
-    places = seated.select("piece", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
+    starts = seated.select(F.col("piece").alias("head"), "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("start_at"))
+    places = members.join(starts, "head").select("piece", "sequence_id", (F.col("start_at") + F.col("inner")).alias("offset"))
     return pieces.join(places, "piece").select(
         F.col("doc_id").alias(id), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
