@@ -6,22 +6,27 @@ the word:
 
     P(word | before) = P(class(word) | class(before)) * P(word | class(word))
 
-The exchange algorithm finds the classes: one unit at a time moves to the class
-where it raises the likelihood of all adjacent pairs most.  The units are the
-most frequent words, each by itself, and all other words by their last letters.
-So each word has a class, also one never seen, and the counts that clustering
-needs are a square table whose size doesn't grow with the corpus.
-
-The vocabulary does grow with it and stays a distributed table.  Tasks carry
-the counts of the ``frequent`` most frequent words; the others' counts are
-joined to the documents that use them.
+Exchange clustering finds the classes in two steps.  First, the most frequent
+words, and all others by their last letters, are exchanged one at a time: each
+moves to the class where it raises the likelihood of all adjacent pairs most.
+Their pair counts are a small square table.  Then Spark counts how often each
+word of the corpus follows each class, and every word seen ``least`` times or
+more moves to the class that makes its own occurrences likeliest, in parallel,
+sweep after sweep.  So the number of clustered words grows with the corpus.
+Rarer and unseen words go by their last letters.
+
+The vocabulary, its counts and its classes stay distributed tables.  Tasks
+carry those of the most frequent words, up to ``frequent`` of them; the others'
+are joined to the documents that use them.  As the word before, such an other
+word counts by its last letters.
 """
 
 from __future__ import annotations
 
+import sys
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -175,9 +180,196 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 10) -> np.nd
     return member
 
 
-def score_texts(docs: DataFrame, training: DataFrame, classes: int = 64, own_units: int = 512, tail_units: int = 256,
-                frequent: int = 250_000, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Learn from the texts of ``training`` and score those of ``docs``.
+@dataclass
+class Classes:
+    """Classes of the words that tasks carry, by number, and of all other words by their last letters."""
+
+    words: np.ndarray
+    endings: np.ndarray
+
+    def along(self, flat: np.ndarray, fresh: np.ndarray) -> np.ndarray:
+        """The class at each place of ``flat``, where words behind those carried have the endings ``fresh``."""
+        return np.concatenate((self.words, self.endings[fresh]))[flat]
+
+
+def _ending(word: bytes, endings: int) -> int:
+    return zlib.crc32(word[-_TAIL:]) % endings
+
+
+def _endings(words: Iterable[bytes], endings: int) -> np.ndarray:
+    return np.fromiter((_ending(w, endings) for w in words), np.int64)
+
+
+def frequent_words(counts: DataFrame, most: int) -> tuple[list[bytes], np.ndarray, int]:
+    """All words seen at least so often that no more than ``most`` are, their counts, and that bound.
+
+    ``END`` comes first, whatever its count.
+    """
+    by_count = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).limit(most + 1).toArrow()
+    fitting = np.cumsum(by_count["words"].to_numpy()) <= most
+    bound = int(by_count["n"].to_numpy()[fitting].min()) if fitting.any() else sys.maxsize
+    rows = counts.filter((F.col("n") >= bound) | (F.col("word") == F.lit(END))).toArrow().to_pydict()
+    found = dict(zip(rows["word"], rows["n"]))
+    ends = found.pop(END, 0)
+    words = sorted(found, key=lambda w: (-found[w], w))
+    return [END, *words], np.array([ends, *map(found.get, words)], np.int64), bound
+
+
+def words_after_classes(docs: DataFrame, counts: DataFrame, words: list[bytes], own: np.ndarray, bound: int, least: int,
+                        before: Classes) -> DataFrame:
+    """``unit, word, near``: how often each unit follows each class, as pairs ``before, n``.
+
+    A unit is the number of a carried word marked in ``own``, or behind these
+    numbers an ending, for all its rare words together.  Other words seen
+    ``least`` times or more, but less than ``bound``, have their ending's
+    number and are told apart by ``word``, which is null for the rest.
+    """
+    endings, classes = len(before.endings), int(max(before.words.max(), before.endings.max())) + 1
+    model = sent(docs.sparkSession, (words, own, before))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, own, before = received(model)
+        numbers = _Numbers(words)
+        unit = np.where(own, np.arange(len(words)), len(words) + _endings(words, endings))
+        table = np.zeros((len(words) + endings) * classes, np.int32)
+
+        def rows(cells: np.ndarray, n: np.ndarray, names: pa.Array | None = None) -> pa.RecordBatch:
+            what, near = np.divmod(cells, classes)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(what), pa.nulls(len(n), pa.binary()) if names is None else names, pa.array(near),
+                 pa.array(n.astype(np.int64))], ["unit", "word", "before", "n"])
+
+        for batch in batches:
+            texts = batch.column(0).to_pylist()
+            for low, high in chunks(texts):
+                numbers.fresh.clear()
+                flat, _ = _numbered_words(texts[low:high], numbers)
+                fresh = _endings(numbers.fresh, endings)
+                kind = before.along(flat, fresh)
+                near = np.concatenate((before.words[:1], kind[:-1]))
+                # words beyond the carried ones are all rare if the bound says so; else their counts must be looked up
+                here = slice(None) if bound <= least else flat < len(words)
+                cells, n = np.unique(np.concatenate((unit, len(words) + fresh))[flat[here]] * classes + near[here],
+                                     return_counts=True)
+                table[cells] += n.astype(np.int32)
+                if bound > least:
+                    cells, n = np.unique((flat[~here] - len(words)) * classes + near[~here], return_counts=True)
+                    what = cells // classes
+                    yield rows((len(words) + fresh[what]) * classes + cells % classes, n,
+                               pa.array(list(numbers.fresh), pa.binary()).take(pa.array(what)))
+        seen = np.flatnonzero(table)
+        for at in range(0, len(seen), 1 << 18):
+            part = seen[at:at + (1 << 18)]
+            yield rows(part, table[part])
+
+    found = docs.select(F.col("text").cast("binary")).mapInArrow(count, "unit long, word binary, before long, n long")
+    found = stored(found.groupBy("unit", "word", "before").agg(F.sum("n").alias("n")), "words_after_classes")
+    clustered = counts.filter(F.col("n").between(least, bound - 1)).select("word", F.col("word").alias("own"))
+    others = found.filter(F.col("word").isNotNull()).join(clustered, "word", "left")
+    return stored(
+        found.filter(F.col("word").isNull()).select("unit", "word", "before", "n")
+        .union(others.select("unit", F.col("own").alias("word"), "before", "n"))
+        .groupBy("unit", "word", "before").agg(F.sum("n").alias("n"))
+        .groupBy("unit", "word").agg(F.collect_list(F.struct("before", "n")).alias("near")), "units")
+
+
+def class_worth(table: np.ndarray) -> np.ndarray:
+    """For a word that follows class i, how likely (as a log) class j makes it, up to a term of the word's own."""
+    size = table.sum(0)
+    return np.log((table + (size + 1) / (size.sum() + len(size))) / (size + 1))
+
+
+def exchange_words(units: DataFrame, table: np.ndarray, fixed: np.ndarray, sweeps: int) -> tuple[DataFrame, np.ndarray]:
+    """``unit, word, class, near`` and how often each class follows each one.
+
+    Each sweep moves all units to their best classes under the counts in
+    ``table``, then counts anew.  The first units keep the classes ``fixed``.
+    """
+    def moved(worth: np.ndarray) -> DataFrame:
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                near, unit = batch.column(2), batch.column(0).to_numpy()
+                cells = near.flatten()
+                row = np.repeat(np.arange(len(unit)), near.value_lengths().to_numpy())
+                n = np.zeros((len(unit), len(worth)))
+                n[row, cells.field("before").to_numpy()] = cells.field("n").to_numpy()
+                best = np.argmax(n @ worth, axis=1)
+                kept = unit < len(fixed)
+                best[kept] = fixed[unit[kept]]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(best), near], ["unit", "word", "class", "near"])
+
+        return units.mapInArrow(place, "unit long, word binary, class long, near array<struct<before: long, n: long>>")
+
+    for _ in range(sweeps):
+        placed = moved(class_worth(table))
+        cells = placed.select("class", F.inline("near")).groupBy("before", "class").agg(F.sum("n").alias("n")).toArrow()
+        after = np.zeros_like(table)
+        after[cells["before"].to_numpy(), cells["class"].to_numpy()] = cells["n"].to_numpy()
+        if np.array_equal(after, table):
+            break
+        table = after
+    return placed, table
+
+
+@dataclass
+class ClassModel:
+    """What training finds.  ``counts`` (word, n) and ``others`` (word, class) are distributed tables."""
+
+    counts: DataFrame
+    others: DataFrame
+    words: list[bytes]
+    seen: np.ndarray
+    before: Classes
+    classes: Classes
+    moves: np.ndarray
+    spread: np.ndarray
+
+
+def learn_classes(training: DataFrame, classes: int = 64, own_units: int = 512, tail_units: int = 256,
+                  frequent: int = 250_000, least: int = 10, rounds: int = 2, sweeps: int = 4) -> ClassModel:
+    """Cluster the words of the column ``text`` and count how classes follow each other.
+
+    In each round, the classes found in the one before stand for the word
+    before.  ``moves[i, j]`` is the log10 probability that class j follows i,
+    ``spread`` the log10 of a class's tokens, with what is added for its words.
+    """
+    counts = stored(vocabulary(training), "vocabulary")
+    words, seen, bound = frequent_words(counts, frequent)
+    own = seen >= least
+    own[0] = True
+    first = int(own[:own_units].sum())
+    units = Units({w: k for k, w in enumerate(words[:first])}, tail_units)
+    pairs = unit_pairs(training, units, words)
+    member = exchange_classes(pairs, classes)
+    dealt = np.eye(classes, dtype=np.int64)[member]
+    table = dealt.T @ pairs @ dealt
+    ends = _endings(words, tail_units)
+    found = Classes(np.concatenate((member[:first], member[first:][ends[first:]])), member[first:])
+    for _ in range(rounds):
+        before = found
+        after = words_after_classes(training, counts, words, own, bound, least, before)
+        placed, table = exchange_words(after, table, member[:first], sweeps)
+        carried = placed.filter(F.col("word").isNull()).select("unit", "class").toArrow()
+        place = np.concatenate((before.words, before.endings))
+        place[carried["unit"].to_numpy()] = carried["class"].to_numpy()
+        endings = place[len(words):]
+        found = Classes(np.where(own, place[:len(words)], endings[ends]), endings)
+    others = stored(placed.filter(F.col("word").isNotNull()).select("word", "class"), "word_classes")
+
+    size = np.bincount(found.words[own & (seen > 0)], minlength=classes)
+    for r in others.groupBy("class").count().collect():
+        size[r["class"]] += r["count"]
+    tail = F.expr(f"crc32(substring(word, -least({_TAIL}, length(word)))) % {tail_units}")
+    rare = counts.filter((F.col("n") < least) & (F.col("word") != F.lit(END)))
+    for r in rare.groupBy(tail.alias("tail")).count().collect():
+        size[found.endings[r["tail"]]] += r["count"]
+    share = (table.sum(0) + 1) / (table.sum() + classes)
+    moves = np.log10((table + share) / (table.sum(1, keepdims=True) + 1))
+    return ClassModel(counts, others, words, seen, before, found, moves, np.log10(table.sum(0) + _ADDED * (size + 1)))
+
+
+def score_texts(docs: DataFrame, training: DataFrame, id: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
+    """Learn from the texts of ``training`` and score those of ``docs``; ``options`` go to ``learn_classes``.
 
     One row per row of ``docs``: its id, ``n_tokens``, ``n_known`` (tokens seen
     in training), ``train_tokens``, ``base_score`` and ``score``, both log10
@@ -187,78 +379,70 @@ def score_texts(docs: DataFrame, training: DataFrame, classes: int = 64, own_uni
     end alone; an empty ``training`` knows no token.  Repeated rows are scored
     each for itself.
     """
-    spark = docs.sparkSession
-    training = training.select(F.col(text).alias("text"))
-    counts = stored(vocabulary(training), "vocabulary")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words")).first()
-    head = counts.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
-    words, seen = head["word"].to_pylist(), head["n"].to_numpy()
-    own = dict.fromkeys([END, *words[:own_units]])
-    units = Units({w: k for k, w in enumerate(own)}, tail_units)
-    pairs = unit_pairs(training, units, words)
-    member = exchange_classes(pairs, classes)
+    learned = learn_classes(training.select(F.col(text).alias("text")), **options)
+    return scored_by(learned, docs.select(F.col(id).alias("id"), F.col(text).alias("text"))).withColumnRenamed("id", id)
 
-    # how many words and tokens each unit has: by last letters for all, less the words with a unit of their own
-    tail = F.expr(f"crc32(substring(word, -least({_TAIL}, length(word)))) % {tail_units}")
-    sizes = np.zeros((len(units), 2), np.int64)
-    for r in counts.groupBy(tail.alias("tail")).agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")).collect():
-        sizes[len(own) + r.tail] = r.words, r.n
-    for word, n in zip(words, seen):
-        if word in own:
-            sizes[len(own) + zlib.crc32(word[-_TAIL:]) % tail_units] -= 1, n
-            sizes[units.of(word)] = 1, n
-    dealt = np.eye(classes, dtype=np.int64)[member]
-    class_words, class_tokens = (dealt.T @ sizes).T
-    table = dealt.T @ pairs @ dealt
-    share = (table.sum(0) + 1) / (table.sum() + classes)
-    moves = np.log10((table + share) / (table.sum(1, keepdims=True) + 1))
-    spread = np.log10(class_tokens + _ADDED * (class_words + 1))
-    model = sent(spark, (words, seen, units, member, moves, spread))
+
+def scored_by(learned: ClassModel, docs: DataFrame) -> DataFrame:
+    """The rows that ``score_texts`` returns for ``docs`` (``id, text``)."""
+    spark = docs.sparkSession
+    total = learned.counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words")).first()
+    worth_of = learned.moves - learned.spread
+    model = sent(spark, (learned.words, learned.seen, learned.before, learned.classes, worth_of))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text, and one for each of its words whose count isn't at hand."""
-        words, seen, units, member, moves, spread = received(model)
-        numbers = _Numbers(words)
-        known = member[np.fromiter(map(units.of, words), np.int64, len(words))]
-        start, worth = member[units.of(END)], np.log10(seen + _ADDED)
+        """A row for each text, and one for each of its words whose count isn't at hand and the class before it."""
+        words, seen, history, classes, worth_of = received(model)
+        numbers, endings, groups = _Numbers(words), len(classes.endings), len(worth_of)
+        worth = np.log10(seen + _ADDED)
         first = TaskContext.get().partitionId() << 33
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1).to_pylist()
             for low, high in chunks(texts):
                 numbers.fresh.clear()
                 flat, starts = _numbered_words(texts[low:high], numbers)
-                fresh = list(numbers.fresh)
-                kind = np.concatenate((known, member[np.fromiter(map(units.of, fresh), np.int64, len(fresh))]))[flat]
-                before = np.concatenate(([start], kind[:-1]))
+                fresh = _endings(numbers.fresh, endings)
+                kind = classes.along(flat, fresh)
+                before = np.concatenate((history.words[:1], history.along(flat, fresh)[:-1]))
                 common = flat < len(words)
                 emitted = np.concatenate((worth, np.zeros(len(fresh))))[flat]
+                known = np.concatenate((seen > 0, np.zeros(len(fresh), bool)))[flat]
                 sums = [np.add.reduceat(x, starts[:-1])
-                        for x in (common.astype(np.int64), emitted, moves[before, kind] - spread[kind])]
+                        for x in (known.astype(np.int64), emitted, np.where(common, worth_of[before, kind], 0.0))]
                 rows = np.arange(first, first + high - low)
                 first += high - low
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows), ids.slice(low, high - low), pa.nulls(len(rows), pa.binary()),
-                     pa.array(np.diff(starts)), *map(pa.array, sums)], names)
-                owner = np.repeat(rows, np.diff(starts))[~common]
-                pairs, n = np.unique((owner - rows[0]) * max(1, len(fresh)) + flat[~common] - len(words), return_counts=True)
-                who, what = np.divmod(pairs, max(1, len(fresh)))
+                     pa.nulls(len(rows), pa.int64()), pa.array(np.diff(starts)), *map(pa.array, sums)], names)
+                owner = np.repeat(np.arange(high - low), np.diff(starts))[~common]
+                cells, n = np.unique((owner * max(1, len(fresh)) + flat[~common] - len(words)) * groups + before[~common],
+                                     return_counts=True)
+                (who, what), near = np.divmod(cells // groups, max(1, len(fresh))), cells % groups
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(who + rows[0]), pa.nulls(len(n), ids.type), pa.array(fresh, pa.binary()).take(pa.array(what)),
-                     pa.array(n), *(pa.nulls(len(n), t) for t in (pa.int64(), pa.float64(), pa.float64()))], names)
-
-    names = ["row", "id", "word", "n", "known", "worth", "moved"]
-    schema = f"row long, id {dict(docs.dtypes)[id]}, word binary, n long, known long, worth double, moved double"
-    scored = stored(docs.select(F.col(id), F.col(text).cast("binary")).mapInArrow(score, schema), "scored")
+                    [pa.array(who + rows[0]), pa.nulls(len(n), ids.type),
+                     pa.array(list(numbers.fresh), pa.binary()).take(pa.array(what)), pa.array(near), pa.array(n),
+                     pa.nulls(len(n), pa.int64()), pa.nulls(len(n), pa.float64()),
+                     pa.array(worth_of[near, classes.endings[fresh[what]]])], names)
+
+    names = ["row", "id", "word", "before", "n", "known", "worth", "moved"]
+    schema = (f"row long, id {dict(docs.dtypes)['id']}, word binary, before long, n long, known long, worth double, "
+              "moved double")
+    scored = stored(docs.select("id", F.col("text").cast("binary")).mapInArrow(score, schema), "scored")
+    before, kind = (x.ravel() for x in np.indices(worth_of.shape))
+    by_class = F.broadcast(spark.createDataFrame(pa.table({"before": before, "class": kind, "own_moved": worth_of.ravel()})))
     looked_up = (
-        scored.filter(F.col("word").isNotNull()).select("row", "word", "n")
-        .join(counts.withColumnRenamed("n", "count"), "word", "left").groupBy("row")
+        scored.filter(F.col("word").isNotNull()).select("row", "word", "before", "n", "moved")
+        .join(learned.counts.withColumnRenamed("n", "count"), "word", "left").join(learned.others, "word", "left")
+        .join(by_class, ["before", "class"], "left").groupBy("row")
         .agg(F.sum(F.when(F.col("count").isNotNull(), F.col("n")).otherwise(0)).alias("rare_known"),
-             F.sum(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + F.lit(_ADDED))).alias("rare_worth"))
+             F.sum(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + F.lit(_ADDED))).alias("rare_worth"),
+             F.sum(F.col("n") * F.coalesce("own_moved", "moved")).alias("rare_moved"))
     )
     worth = F.col("worth") + F.coalesce("rare_worth", F.lit(0.0))
     spread_of_all = float(np.log10(total.n + _ADDED * (total.words + 1)))
     return scored.filter(F.col("word").isNull()).join(looked_up, "row", "left").select(
-        F.col("id").alias(id), F.col("n").alias("n_tokens"),
+        "id", F.col("n").alias("n_tokens"),
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total.n).cast("long").alias("train_tokens"),
-        (worth - F.col("n") * F.lit(spread_of_all)).alias("base_score"), (worth + F.col("moved")).alias("score"))
+        (worth - F.col("n") * F.lit(spread_of_all)).alias("base_score"),
+        (worth + F.col("moved") + F.coalesce("rare_moved", F.lit(0.0))).alias("score"))

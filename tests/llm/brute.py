@@ -55,6 +55,29 @@ def base_scores(texts, training):
             for w in map(tokens, texts)]
 
 
+def class_scores(texts, training, history, classes, fallback, n_classes):
+    """Scores under given classes: of each word as the one before, as the one that follows, and of an unseen word."""
+    tokens = lambda t: (t or "").translate(FOLD).encode().split() + [b"\n"]
+    counts, moves, before = Counter(), Counter(), Counter()
+    for w in map(tokens, training):
+        counts.update(w)
+        for a, b in zip([b"\n", *w], w):
+            moves[history(a), classes[b]] += 1
+            before[history(a)] += 1
+    total, n, size = sum(counts.values()), Counter(), Counter(classes[w] for w in counts)
+    for w, k in counts.items():
+        n[classes[w]] += k
+    out = []
+    for w in map(tokens, texts):
+        score = 0.0
+        for a, b in zip([b"\n", *w], w):
+            i, j = history(a), classes[b] if b in classes else fallback(b)
+            share = (n[j] + 1) / (total + n_classes)
+            score += math.log10((moves[i, j] + share) / (before[i] + 1) * (counts[b] + 0.1) / (n[j] + 0.1 * (size[j] + 1)))
+        out.append(score)
+    return out
+
+
 def shingles(text, n=5):
     w = words((text or "").translate(FOLD))
     return {tuple(w[i:i + n]) for i in range(max(1, len(w) - n + 1))} if w else set()
