@@ -266,10 +266,10 @@ def words_after_classes(docs: DataFrame, counts: DataFrame, words: list[bytes],
     found = stored(found.groupBy("unit", "word", "before").agg(F.sum("n").alias("n")), "words_after_classes")
     clustered = counts.filter(F.col("n").between(least, bound - 1)).select("word", F.col("word").alias("own"))
     others = found.filter(F.col("word").isNotNull()).join(clustered, "word", "left")
+    # an ending has at most two counts for a class: from words that tasks carry, and from others
     return stored(
         found.filter(F.col("word").isNull()).select("unit", "word", "before", "n")
-        .union(others.select("unit", F.col("own").alias("word"), "before", "n"))
-        .groupBy("unit", "word", "before").agg(F.sum("n").alias("n"))
+        .union(others.groupBy("unit", F.col("own").alias("word"), "before").agg(F.sum("n").alias("n")))
         .groupBy("unit", "word").agg(F.collect_list(F.struct("before", "n")).alias("near")), "units")
 
 
@@ -292,7 +292,7 @@ def exchange_words(units: DataFrame, table: np.ndarray, fixed: np.ndarray, sweep
                 cells = near.flatten()
                 row = np.repeat(np.arange(len(unit)), near.value_lengths().to_numpy())
                 n = np.zeros((len(unit), len(worth)))
-                n[row, cells.field("before").to_numpy()] = cells.field("n").to_numpy()
+                np.add.at(n, (row, cells.field("before").to_numpy()), cells.field("n").to_numpy())
                 best = np.argmax(n @ worth, axis=1)
                 kept = unit < len(fixed)
                 best[kept] = fixed[unit[kept]]
