@@ -71,21 +71,6 @@ def vocabulary(docs: DataFrame, most: int = 1_000_000) -> DataFrame:
     return rows.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class Units:
-    """Which unit a word belongs to: its own for the words of ``own``, else one of ``groups`` by its last letters."""
-
-    own: dict[bytes, int]
-    groups: int
-
-    def __len__(self) -> int:
-        return len(self.own) + self.groups
-
-    def of(self, word: bytes) -> int:
-        unit = self.own.get(word)
-        return len(self.own) + zlib.crc32(word[-_TAIL:]) % self.groups if unit is None else unit
-
-
 class _Numbers(dict):
     """Words with numbers; a new word is numbered in ``fresh``, behind those known."""
 
@@ -103,28 +88,66 @@ def _numbered_words(texts: list[bytes | None], numbers: _Numbers) -> tuple[np.nd
     return np.fromiter((numbers[w] for words in split for w in words), np.int64, starts[-1]), starts
 
 
-def unit_pairs(docs: DataFrame, units: Units, words: list[bytes]) -> np.ndarray:
-    """How often each unit follows each other one in the texts of ``docs``; a text begins behind an end."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, size = _Numbers(words), len(units)
-        known = np.fromiter(map(units.of, words), np.int64, len(words))
-        pairs = np.zeros(size * size, np.int64)
+def numbered_texts(docs: DataFrame, words: list[bytes], endings: int, named: bool) -> DataFrame:
+    """Each text's words as 32-bit numbers, so that later passes need not split texts again.
+
+    Words beyond ``words`` have the number of their ending, behind the words'
+    numbers.  With ``named``, the column ``others`` lists them in their order.
+    """
+    model = sent(docs.sparkSession, words)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = received(model)
+        numbers, known = _Numbers(words), np.arange(len(words))
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for low, high in chunks(texts):
                 numbers.fresh.clear()
-                flat, _ = _numbered_words(texts[low:high], numbers)
-                unit = np.concatenate((known, np.fromiter(map(units.of, numbers.fresh), np.int64)))[flat]
-                before = np.concatenate(([units.of(END)], unit[:-1]))
-                pairs += np.bincount(before * size + unit, minlength=size * size)
+                flat, starts = _numbered_words(texts[low:high], numbers)
+                found = np.concatenate((known, len(words) + _endings(numbers.fresh, endings)))[flat].astype(np.int32)
+                columns = [pa.Array.from_buffers(pa.binary(), high - low, [
+                    None, pa.py_buffer((starts * 4).astype(np.int32)), pa.py_buffer(found)])]
+                if named:
+                    far = flat >= len(words)
+                    ends = np.concatenate(([0], np.cumsum(far)))[starts].astype(np.int32)
+                    names = pa.array(list(numbers.fresh), pa.binary()).take(pa.array(flat[far] - len(words)))
+                    columns.append(pa.ListArray.from_arrays(pa.array(ends), names))
+                yield pa.RecordBatch.from_arrays(columns, ["numbers", "others"][:len(columns)])
+
+    schema = "numbers binary" + ", others array<binary>" * named
+    return stored(docs.select(F.col("text").cast("binary")).mapInArrow(number, schema), "numbered_texts")
+
+
+def _numbers_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+    """The numbers of some texts after another, and the rows that hold them."""
+    for batch in batches:
+        texts = batch.column(0).to_pylist()
+        for low, high in chunks(texts):
+            yield np.frombuffer(b"".join(texts[low:high]), np.int32), batch.slice(low, high - low)
+
+
+def unit_pairs(texts: DataFrame, unit: np.ndarray) -> np.ndarray:
+    """How often each unit follows each other one in numbered texts; ``unit`` has that of each number.
+
+    A text begins behind an end.
+    """
+    size = int(unit.max()) + 1
+    model = sent(texts.sparkSession, unit)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unit = received(model)
+        pairs = np.zeros(size * size, np.int64)
+        for flat, _ in _numbers_in(batches):
+            here = unit[flat]
+            pairs += np.bincount(np.concatenate((unit[:1], here[:-1])) * size + here, minlength=size * size)
         seen = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["pair", "n"])
 
-    rows = docs.select(F.col("text").cast("binary")).mapInArrow(count, "pair long, n long")
+    rows = texts.select("numbers").mapInArrow(count, "pair long, n long")
     table = rows.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(len(units) ** 2, np.int64)
+    pairs = np.zeros(size * size, np.int64)
     pairs[table["pair"].to_numpy()] = table["n"].to_numpy()
-    return pairs.reshape(len(units), len(units))
+    return pairs.reshape(size, size)
 
 
 def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 10) -> np.ndarray:
@@ -215,23 +238,24 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[list[bytes], np.ndarra
     return [END, *words], np.array([ends, *map(found.get, words)], np.int64), bound
 
 
-def words_after_classes(docs: DataFrame, counts: DataFrame, words: list[bytes], own: np.ndarray, bound: int, least: int,
+def words_after_classes(texts: DataFrame, counts: DataFrame, unit: np.ndarray, carried: int, bound: int, least: int,
                         before: Classes) -> DataFrame:
-    """``unit, word, near``: how often each unit follows each class, as pairs ``before, n``.
+    """``unit, word, near``: how often each unit follows each class in numbered texts, as pairs ``before, n``.
 
-    A unit is the number of a carried word marked in ``own``, or behind these
-    numbers an ending, for all its rare words together.  Other words seen
+    ``unit`` has that of each number: a carried word's own number, or behind
+    these numbers an ending, for all its rare words together.  Other words seen
     ``least`` times or more, but less than ``bound``, have their ending's
     number and are told apart by ``word``, which is null for the rest.
     """
-    endings, classes = len(before.endings), int(max(before.words.max(), before.endings.max())) + 1
-    model = sent(docs.sparkSession, (words, own, before))
+    kinds = np.concatenate((before.words, before.endings))
+    classes = int(kinds.max()) + 1
+    # words beyond the carried ones are all rare if the bound says so; else their counts must be looked up
+    named = bound > least
+    model = sent(texts.sparkSession, (unit, kinds))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, own, before = received(model)
-        numbers = _Numbers(words)
-        unit = np.where(own, np.arange(len(words)), len(words) + _endings(words, endings))
-        table = np.zeros((len(words) + endings) * classes, np.int32)
+        unit, kinds = received(model)
+        table = np.zeros(len(unit) * classes, np.int32)
 
         def rows(cells: np.ndarray, n: np.ndarray, names: pa.Array | None = None) -> pa.RecordBatch:
             what, near = np.divmod(cells, classes)
@@ -239,30 +263,24 @@ def words_after_classes(docs: DataFrame, counts: DataFrame, words: list[bytes],
                 [pa.array(what), pa.nulls(len(n), pa.binary()) if names is None else names, pa.array(near),
                  pa.array(n.astype(np.int64))], ["unit", "word", "before", "n"])
 
-        for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for low, high in chunks(texts):
-                numbers.fresh.clear()
-                flat, _ = _numbered_words(texts[low:high], numbers)
-                fresh = _endings(numbers.fresh, endings)
-                kind = before.along(flat, fresh)
-                near = np.concatenate((before.words[:1], kind[:-1]))
-                # words beyond the carried ones are all rare if the bound says so; else their counts must be looked up
-                here = slice(None) if bound <= least else flat < len(words)
-                cells, n = np.unique(np.concatenate((unit, len(words) + fresh))[flat[here]] * classes + near[here],
-                                     return_counts=True)
-                table[cells] += n.astype(np.int32)
-                if bound > least:
-                    cells, n = np.unique((flat[~here] - len(words)) * classes + near[~here], return_counts=True)
-                    what = cells // classes
-                    yield rows((len(words) + fresh[what]) * classes + cells % classes, n,
-                               pa.array(list(numbers.fresh), pa.binary()).take(pa.array(what)))
+        for flat, held in _numbers_in(batches):
+            near = np.concatenate((kinds[:1], kinds[flat[:-1]]))
+            here = flat < carried if named else slice(None)
+            np.add.at(table, unit[flat[here]] * classes + near[here], np.int32(1))
+            if named:
+                names = held.column(1).flatten().dictionary_encode()
+                number = names.indices.to_numpy()
+                ending = np.zeros(len(names.dictionary), np.int64)
+                ending[number] = flat[~here]
+                cells, n = np.unique(number.astype(np.int64) * classes + near[~here], return_counts=True)
+                what = cells // classes
+                yield rows(ending[what] * classes + cells % classes, n, names.dictionary.take(pa.array(what)))
         seen = np.flatnonzero(table)
         for at in range(0, len(seen), 1 << 18):
             part = seen[at:at + (1 << 18)]
             yield rows(part, table[part])
 
-    found = docs.select(F.col("text").cast("binary")).mapInArrow(count, "unit long, word binary, before long, n long")
+    found = texts.mapInArrow(count, "unit long, word binary, before long, n long")
     found = stored(found.groupBy("unit", "word", "before").agg(F.sum("n").alias("n")), "words_after_classes")
     clustered = counts.filter(F.col("n").between(least, bound - 1)).select("word", F.col("word").alias("own"))
     others = found.filter(F.col("word").isNotNull()).join(clustered, "word", "left")
@@ -280,35 +298,52 @@ def class_worth(table: np.ndarray) -> np.ndarray:
 
 
 def exchange_words(units: DataFrame, table: np.ndarray, fixed: np.ndarray, sweeps: int) -> tuple[DataFrame, np.ndarray]:
-    """``unit, word, class, near`` and how often each class follows each one.
+    """``unit, word, class`` and how often each class follows each one.
 
     Each sweep moves all units to their best classes under the counts in
     ``table``, then counts anew.  The first units keep the classes ``fixed``.
     """
-    def moved(worth: np.ndarray) -> DataFrame:
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size = len(table)
+
+    def best(batch: pa.RecordBatch, worth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each unit of ``batch`` follows each class, and its best class."""
+        unit, near = batch.column("unit").to_numpy(), batch.column("near")
+        cells = near.flatten()
+        row = np.repeat(np.arange(len(unit)), near.value_lengths().to_numpy())
+        n = np.bincount(row * size + cells.field("before").to_numpy(), cells.field("n").to_numpy(), len(unit) * size)
+        n = n.reshape(len(unit), size)
+        kind = np.argmax(n @ worth, axis=1)
+        kept = unit < len(fixed)
+        kind[kept] = fixed[unit[kept]]
+        return n, kind
+
+    def counted(worth: np.ndarray) -> np.ndarray:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            after = np.zeros((size, size))
             for batch in batches:
-                near, unit = batch.column(2), batch.column(0).to_numpy()
-                cells = near.flatten()
-                row = np.repeat(np.arange(len(unit)), near.value_lengths().to_numpy())
-                n = np.zeros((len(unit), len(worth)))
-                np.add.at(n, (row, cells.field("before").to_numpy()), cells.field("n").to_numpy())
-                best = np.argmax(n @ worth, axis=1)
-                kept = unit < len(fixed)
-                best[kept] = fixed[unit[kept]]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(best), near], ["unit", "word", "class", "near"])
-
-        return units.mapInArrow(place, "unit long, word binary, class long, near array<struct<before: long, n: long>>")
+                n, kind = best(batch, worth)
+                after += n.T @ np.eye(size)[kind]
+            seen = np.flatnonzero(after)
+            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(after.ravel()[seen].astype(np.int64))], ["cell", "n"])
+
+        cells = units.select("unit", "near").mapInArrow(count, "cell long, n long")
+        cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        after = np.zeros(size * size, table.dtype)
+        after[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+        return after.reshape(size, size)
 
     for _ in range(sweeps):
-        placed = moved(class_worth(table))
-        cells = placed.select("class", F.inline("near")).groupBy("before", "class").agg(F.sum("n").alias("n")).toArrow()
-        after = np.zeros_like(table)
-        after[cells["before"].to_numpy(), cells["class"].to_numpy()] = cells["n"].to_numpy()
+        worth = class_worth(table)
+        after = counted(worth)
         if np.array_equal(after, table):
             break
         table = after
-    return placed, table
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(best(batch, worth)[1])], ["unit", "word", "class"])
+
+    return units.mapInArrow(place, "unit long, word binary, class long"), table
 
 
 @dataclass
@@ -338,16 +373,18 @@ def learn_classes(training: DataFrame, classes: int = 64, own_units: int = 512,
     own = seen >= least
     own[0] = True
     first = int(own[:own_units].sum())
-    units = Units({w: k for k, w in enumerate(words[:first])}, tail_units)
-    pairs = unit_pairs(training, units, words)
+    texts = numbered_texts(training, words, tail_units, bound > least)
+    ends = _endings(words, tail_units)
+    tails = np.arange(tail_units)
+    pairs = unit_pairs(texts, np.concatenate((np.arange(first), first + ends[first:], first + tails)))
     member = exchange_classes(pairs, classes)
     dealt = np.eye(classes, dtype=np.int64)[member]
     table = dealt.T @ pairs @ dealt
-    ends = _endings(words, tail_units)
     found = Classes(np.concatenate((member[:first], member[first:][ends[first:]])), member[first:])
+    unit = np.concatenate((np.where(own, np.arange(len(words)), len(words) + ends), len(words) + tails))
     for _ in range(rounds):
         before = found
-        after = words_after_classes(training, counts, words, own, bound, least, before)
+        after = words_after_classes(texts, counts, unit, len(words), bound, least, before)
         placed, table = exchange_words(after, table, member[:first], sweeps)
         carried = placed.filter(F.col("word").isNull()).select("unit", "class").toArrow()
         place = np.concatenate((before.words, before.endings))
