@@ -8,7 +8,9 @@ aggregation, before anything is joined or fanned out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as _dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.codes import CREDIT, DEBIT, SALARY, WITHDRAWAL
@@ -58,6 +60,17 @@ def daily_activity(trans: DataFrame, credit: str = CREDIT, debit: str = DEBIT,
     )
 
 
+def balance_segments(closing: DataFrame, end: _dt.date) -> DataFrame:
+    """Per account, each closing-balance row with the day before the next posting.
+
+    ``closing`` holds (account_id, trans_date, closing_balance, ...); the
+    window runs over an account's posting days, bounded by the calendar.
+    """
+    w = Window.partitionBy("account_id").orderBy("trans_date")
+    nxt = F.lead("trans_date").over(w)
+    return closing.withColumn("seg_end", F.coalesce(F.date_sub(nxt, 1), F.lit(end)))
+
+
 def account_daily_summary(tables: TypedTables) -> DataFrame:
     """Reusable per account-day table of the whole ledger."""
     return daily_activity(tables.trans).select(

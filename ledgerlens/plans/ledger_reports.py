@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.codes import CREDIT
 from ledgerlens.functions.dates import as_date, month_key
 from ledgerlens.plans import defaults
-from ledgerlens.plans.ledger import account_daily_summary, daily_activity, latest_daily_balance, unique_flows, unique_trans
+from ledgerlens.plans.ledger import (
+    account_daily_summary,
+    balance_segments,
+    daily_activity,
+    latest_daily_balance,
+    unique_flows,
+    unique_trans,
+)
 from ledgerlens.sources.typed import typed_tables
 
 
@@ -205,17 +212,6 @@ def balance_chain_check(spark: SparkSession, base: str, tolerance: float = 0.005
 
 # ---------------------------------------------------------------- dense daily series
 
-def _segments(closing: DataFrame, end: _dt.date) -> DataFrame:
-    """Per account, each closing-balance row with the day before the next posting.
-
-    ``closing`` holds (account_id, trans_date, closing_balance, ...); the
-    window runs over an account's posting days, bounded by the calendar.
-    """
-    w = Window.partitionBy("account_id").orderBy("trans_date")
-    nxt = F.lead("trans_date").over(w)
-    return closing.withColumn("seg_end", F.coalesce(F.date_sub(nxt, 1), F.lit(end)))
-
-
 def daily_balance_carry_forward(spark: SparkSession, base: str,
                                 end=defaults.CALENDAR_LAST) -> DataFrame:
     """Dense daily balance per account from its first posting to ``end``.
@@ -225,7 +221,7 @@ def daily_balance_carry_forward(spark: SparkSession, base: str,
     """
     e = as_date(end)
     daily = daily_activity(typed_tables(spark, base).trans).filter(F.col("trans_date") <= F.lit(e))
-    seg = _segments(daily.select("account_id", "trans_date", "closing_balance"), e)
+    seg = balance_segments(daily.select("account_id", "trans_date", "closing_balance"), e)
     days = seg.select(
         "account_id", "trans_date", "closing_balance",
         F.explode(F.sequence("trans_date", "seg_end")).alias("day"),
@@ -246,7 +242,7 @@ def account_rolling_30d_daily(spark: SparkSession, base: str, start=defaults.CAL
     """
     s, e = as_date(start), as_date(end)
     daily = daily_activity(typed_tables(spark, base).trans).filter(F.col("trans_date") <= F.lit(e))
-    seg = _segments(daily.select("account_id", "trans_date", "n_rows", "amount_sum", "closing_balance"), e)
+    seg = balance_segments(daily.select("account_id", "trans_date", "n_rows", "amount_sum", "closing_balance"), e)
     dense = seg.select(
         "account_id", "trans_date", "n_rows", "amount_sum", "closing_balance",
         F.explode(F.sequence("trans_date", "seg_end")).alias("day"),
@@ -287,7 +283,7 @@ def overdraft_episodes(spark: SparkSession, base: str, as_of=defaults.AS_OF, day
     inwin = daily.filter(F.col("trans_date") >= F.lit(start)).withColumn("pri", F.lit(1))
     pts = anchor.unionByName(inwin).groupBy("account_id", "trans_date").agg(
         F.max_by("closing_balance", "pri").alias("closing_balance"))
-    seg = _segments(pts, d).withColumn("len", F.datediff("seg_end", "trans_date") + 1)
+    seg = balance_segments(pts, d).withColumn("len", F.datediff("seg_end", "trans_date") + 1)
     neg = F.col("closing_balance") < 0
     w = Window.partitionBy("account_id").orderBy("trans_date").rowsBetween(Window.unboundedPreceding, 0)
     seg = seg.withColumn("island", F.sum(F.when(neg, 0).otherwise(1)).over(w))
