@@ -10,19 +10,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.store import work_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as a Parquet table in the shared folder and read back.
-
-    Later steps read the table instead of computing ``df`` again, also after
-    an executor is lost.
-    """
-    spark = df.sparkSession
-    path = work_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from ledgerlens.sources.store import stored as stored
 
 
 def numbered(df: DataFrame, groups: list[str], order: list[str], name: str) -> DataFrame:

@@ -107,3 +107,11 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "client_id long, account_id long")
     got = sorted(tuple(r) for r in connected_components(spark, df, "client_id", "account_id").collect())
     assert got == want
+
+
+def test_long_chains_of_links_keep_their_planned_size(spark):
+    ids = random.Random(3).sample(range(1000), 120)
+    edges = [(c, k + d) for k, c in enumerate(ids) for d in (0, 1)]
+    df = connected_components(spark, spark.createDataFrame(edges, "client_id long, account_id long"), "client_id", "account_id")
+    assert df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 30
+    assert {tuple(r) for r in df.collect()} == {(c, min(ids)) for c in ids}
