@@ -35,6 +35,8 @@ from ledgerlens.llm.frames import chunks, mixed, offsets, received, sent, stored
 SYMBOLS = b"#*$%&|<>"
 #: Words that make up 1 in so many of their language's words stand for themselves; others share units by their endings.
 FREQUENT, ENDINGS = 1000, 64
+#: What a text's first word follows, in pairs of units.
+START = 0xFFFF
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 
 
@@ -60,9 +62,10 @@ def _is_plain(text: bytes, words: list[bytes]) -> bool:
 def count_triples(docs: DataFrame, most: int = 200_000) -> DataFrame:
     """``lang, plain, triple, word, n`` over the words of all texts.
 
-    Rows count a triple of bytes or a frequent word.  A word that makes up 1 in ``FREQUENT``
-    of all words does so in some task's words too, so none is missed, though
-    tasks where it is rarer don't count it.
+    Rows count a triple of bytes or a word that may be frequent.  A task leaves out words
+    that make up less than half of 1 in ``FREQUENT`` of its words.  So a word that makes up
+    1 in ``FREQUENT`` of all words keeps over half of that, and none is missed;
+    ``count_pairs`` then counts these words exactly.
 
     ``plain`` texts have a symbol in ten words at most.  Others are markup, code
     or junk, which a model learns only where there is hardly anything else.
@@ -76,7 +79,7 @@ def count_triples(docs: DataFrame, most: int = 200_000) -> DataFrame:
                 letters, starts = _letters(names)
                 triples, place = np.unique(_triples(letters, starts), return_inverse=True)
                 n = np.bincount(place, np.repeat(times, np.diff(starts)), len(triples)).astype(np.int64)
-                often = np.flatnonzero(times * FREQUENT >= times.sum())
+                often = np.flatnonzero(times * 2 * FREQUENT >= times.sum())
                 size = len(n) + len(often)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([lang] * size, pa.string()), pa.array([plain] * size, pa.bool_()),
@@ -117,7 +120,10 @@ class _Units(dict):
 
 
 def count_pairs(docs: DataFrame, own: dict[str | None, dict[bytes, int]], most: int = 200_000) -> DataFrame:
-    """``lang, plain, pair, n``: how often one unit follows another within texts, as ``first << 16 | second``."""
+    """``lang, plain, pair, n``: how often one unit follows another within texts, as ``first << 16 | second``.
+
+    A text's first word follows ``START``, so each word is the second one of one pair.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = {lang: _Units(words) for lang, words in own.items()}
         pairs: defaultdict[tuple[str | None, bool], list[np.ndarray]] = defaultdict(list)
@@ -127,7 +133,7 @@ def count_pairs(docs: DataFrame, own: dict[str | None, dict[bytes, int]], most:
                 words, known = (text or b"").split(), units[lang]
                 if words:
                     unit = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-                    pairs[lang, _is_plain(text, words)].append(unit[:-1] << 16 | unit[1:])
+                    pairs[lang, _is_plain(text, words)].append(np.concatenate(([START], unit[:-1])) << 16 | unit)
                     waiting += len(words)
                 if waiting > 1_000_000:
                     waiting = 0
@@ -359,21 +365,34 @@ def _learnt(table: pd.DataFrame, least_plain: float = 0.1) -> Iterator[tuple[str
             yield name, plain if plain["n"].sum() >= least_plain * rows["n"].sum() else rows
 
 
+def _frequent(maybe: dict[bytes, int], rows: pd.DataFrame) -> tuple[dict[bytes, int], pd.Series]:
+    """The words of ``maybe`` that are frequent by exact counts, with new units, and the counts of pairs in these units.
+
+    ``rows`` counts pairs in the units of ``maybe``.  Words that are too rare share the units of their endings again.
+    """
+    second = rows["pair"].to_numpy(np.int64) & 0xFFFF
+    times = np.bincount(second, rows["n"], ENDINGS + len(maybe))
+    own = {w: ENDINGS + k for k, w in enumerate(sorted(w for w, u in maybe.items() if times[u] * FREQUENT >= times.sum()))}
+    units = np.concatenate((np.arange(ENDINGS), [unit_of(w, own) for w in sorted(maybe, key=maybe.__getitem__)])).astype(np.int64)
+    first = rows["pair"].to_numpy(np.int64) >> 16
+    inside = first != START
+    pairs = units[first[inside]] << 16 | units[second[inside]]
+    return own, pd.Series(rows["n"].to_numpy(np.int64)[inside]).groupby(pairs).sum()
+
+
 def _models(docs: DataFrame) -> dict[str | None, tuple[TripleModel, OrderModel]]:
     """The models of each language."""
-    spelling, own = {}, {}
+    spelling, maybe = {}, {}
     for name, rows in _learnt(count_triples(docs).toArrow().to_pandas()):
         triples = rows[rows["triple"].notna()].groupby("triple", as_index=False)["n"].sum()
         spelling[name] = fitted(triples["triple"].to_numpy(np.int64), triples["n"].to_numpy(np.int64))
         words = rows.groupby("word")["n"].sum()
         total = triples["n"][triples["triple"] % 256 == 32].sum()  # one space stands behind each word
-        often = sorted(words.index[words * 2 * FREQUENT >= total])
-        own[name] = {w: ENDINGS + k for k, w in enumerate(often)}
-    pairs = {name: rows.groupby("pair")["n"].sum() for name, rows in _learnt(count_pairs(docs, own).toArrow().to_pandas())}
+        maybe[name] = {w: ENDINGS + k for k, w in enumerate(sorted(words.index[words * 2 * FREQUENT >= total]))}
     models = {}
-    for name, model in spelling.items():
-        seen = pairs.get(name, pd.Series([], dtype=np.int64))
-        models[name] = model, fitted_order(own[name], seen.index.to_numpy(np.int64), seen.to_numpy(np.int64))
+    for name, rows in _learnt(count_pairs(docs, maybe).toArrow().to_pandas()):
+        own, pairs = _frequent(maybe[name], rows)
+        models[name] = spelling[name], fitted_order(own, pairs.index.to_numpy(np.int64), pairs.to_numpy(np.int64))
     return models
 
 

@@ -6,7 +6,7 @@ import random
 
 from texts import clashing
 
-from ledgerlens.llm.perplexity_rules import judge_quality, keep_good
+from ledgerlens.llm.perplexity_rules import _models, judge_quality, keep_good
 
 
 def ordered(seed, n):
@@ -27,3 +27,11 @@ def test_shuffled_prose_is_rejected_and_prose_kept(spark):
     fit = {k for k, r in judged.items() if not r.base_failed}
     assert {k for k in fit if judged[k].kept} == fit & prose.keys() and len(fit & prose.keys()) > 150 and len(fit & shuffled.keys()) > 20
     assert {r.doc_id for r in keep_good(docs).select("doc_id").collect()} == fit & prose.keys()
+
+
+def test_frequent_words_do_not_depend_on_how_texts_are_dealt_out(spark):
+    filler = [f"w{k}" for k in range(11979)]
+    rows = [("en", " ".join(filler[:9991] + ["often"] * 9)), ("en", " ".join(filler[9991:] + ["often"] * 5 + ["seldom"] * 7))]
+    for parts in (1, 2):  # of 12,000 words, 14 are more than 1 in 1,000, and 7 are fewer
+        docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, parts), "lang string, text string")
+        assert set(_models(docs)["en"][1].own) == {b"often"}
