@@ -236,33 +236,29 @@ def account_rolling_30d_daily(spark: SparkSession, base: str, start=defaults.CAL
                               end=defaults.CALENDAR_LAST, days: int = 30) -> DataFrame:
     """Trailing ``days`` activity per account for every day from its first posting to ``end``.
 
-    Posting days carry their summary and gap days carry zeros, generated from
-    each posting day up to the next, so the dense frame needs no join; the
-    rolling sums are range frames over an account's days.
+    Rolling values change only on posting days and on days when a posting has
+    just left the window.  They are worked out for those days, by range frames
+    over an account's days, and then hold until the next such day, so the
+    dense frame is neither sorted nor shuffled.
     """
     s, e = as_date(start), as_date(end)
     daily = daily_activity(typed_tables(spark, base).trans).filter(F.col("trans_date") <= F.lit(e))
-    seg = balance_segments(daily.select("account_id", "trans_date", "n_rows", "amount_sum", "closing_balance"), e)
-    dense = seg.select(
-        "account_id", "trans_date", "n_rows", "amount_sum", "closing_balance",
-        F.explode(F.sequence("trans_date", "seg_end")).alias("day"),
-    )
-    own = F.col("day") == F.col("trans_date")
-    dense = dense.select(
-        "account_id", "day",
-        F.when(own, F.col("n_rows")).otherwise(0).alias("n"),
-        F.when(own, F.col("amount_sum")).otherwise(0.0).alias("s"),
-        F.when(own, F.col("closing_balance")).alias("b"),
-        F.unix_date("day").alias("dn"),
-    )
-    w = Window.partitionBy("account_id").orderBy("dn").rangeBetween(-days, 0)
-    out = dense.select(
-        "account_id", "day",
-        F.sum("n").over(w).cast("long").alias("txn_count"),
-        F.sum("s").over(w).alias("amount_sum"),
-        F.avg("b").over(w).alias("avg_closing_balance"),
+    posted = F.struct("trans_date", "n_rows", "amount_sum", "closing_balance")
+    left = F.struct(
+        F.date_add("trans_date", days + 1).alias("trans_date"), F.lit(0).cast("long").alias("n_rows"),
+        F.lit(0.0).alias("amount_sum"), F.lit(None).cast("double").alias("closing_balance"))
+    changes = daily.select("account_id", F.inline(F.array(posted, left))).filter(F.col("trans_date") <= F.lit(e))
+    w = Window.partitionBy("account_id").orderBy(F.unix_date("trans_date")).rangeBetween(-days, 0)
+    rolling = balance_segments(changes, e).select(
+        "account_id", F.greatest("trans_date", F.lit(s)).alias("first"), "seg_end",
+        F.sum("n_rows").over(w).cast("long").alias("txn_count"),
+        F.sum("amount_sum").over(w).alias("amount_sum"),
+        F.avg("closing_balance").over(w).alias("avg_closing_balance"),
     )
-    return out.filter(F.col("day") >= F.lit(s))
+    # of two changes on one day, which have equal values, the first one's segment is empty
+    return rolling.filter(F.col("first") <= F.col("seg_end")).select(
+        "account_id", F.explode(F.sequence("first", "seg_end")).alias("day"),
+        "txn_count", "amount_sum", "avg_closing_balance")
 
 
 def overdraft_episodes(spark: SparkSession, base: str, as_of=defaults.AS_OF, days: int = 90) -> DataFrame:

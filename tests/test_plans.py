@@ -9,6 +9,7 @@ import pytest
 from ledgerlens.plans.features import account_features, customer_features
 from ledgerlens.plans.retrieval import point_in_time_join
 from ledgerlens.plans.ledger_reports import (
+    account_rolling_30d_daily,
     balance_chain_check,
     cashflow_volatility,
     dormant_accounts,
@@ -60,3 +61,8 @@ def test_end_of_day_rows_are_limited_before_the_shuffle(spark, sf0001):
 def test_ledger_reports_do_not_sort_the_ledger_to_aggregate(spark, sf0001, report):
     plan = _plan(report(spark, sf0001))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_rolling_activity_is_made_dense_after_its_windows(spark, sf0001):
+    plan = account_rolling_30d_daily(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("explode(sequence(") < plan.index("Window [")
