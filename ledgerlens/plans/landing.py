@@ -55,12 +55,20 @@ def delimited_roundtrip_scan(spark: SparkSession, base: str) -> DataFrame:
     return read_delimited(spark, path, RAW_SCHEMAS["trans"], multiline=holds_line_breaks(ledger))
 
 
+def by_month(ledger: DataFrame) -> DataFrame:
+    """The typed ledger with its value ``month`` ('yyyy-MM'; NULL for unparsed dates), dealt out by it.
+
+    Large months are spread over several tasks, so that no task sorts more than its share for writing.
+    """
+    return ledger.withColumn("month", month_key("trans_date")).hint("rebalance", "month")
+
+
 def write_ledger_by_month(ledger: DataFrame, path: str) -> None:
-    """Write the typed ledger partitioned by value month ('yyyy-MM'; NULL for unparsed dates).
+    """Write the typed ledger partitioned by value month.
 
     Only the months present in ``ledger`` are replaced.
     """
-    replace_partitions(ledger.withColumn("month", month_key("trans_date")), path, ["month"])
+    replace_partitions(by_month(ledger), path, ["month"])
 
 
 def ledger_monthly_partitioned_write(spark: SparkSession, base: str) -> DataFrame:

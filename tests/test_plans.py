@@ -8,6 +8,7 @@ import pytest
 
 from ledgerlens.plans.features import account_features, customer_features
 from ledgerlens.plans.retrieval import point_in_time_join
+from ledgerlens.plans.landing import by_month
 from ledgerlens.plans.ledger_reports import (
     account_rolling_30d_daily,
     balance_chain_check,
@@ -66,3 +67,8 @@ def test_ledger_reports_do_not_sort_the_ledger_to_aggregate(spark, sf0001, repor
 def test_rolling_activity_is_made_dense_after_its_windows(spark, sf0001):
     plan = account_rolling_30d_daily(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.index("explode(sequence(") < plan.index("Window [")
+
+
+def test_ledger_is_dealt_out_by_month_before_it_is_written(spark, sf0001):
+    plan = by_month(typed_tables(spark, sf0001).trans)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RebalancePartitions [month" in plan
