@@ -72,3 +72,10 @@ def test_rolling_activity_is_made_dense_after_its_windows(spark, sf0001):
 def test_ledger_is_dealt_out_by_month_before_it_is_written(spark, sf0001):
     plan = by_month(typed_tables(spark, sf0001).trans)._jdf.queryExecution().optimizedPlan().toString()
     assert "RebalancePartitions [month" in plan
+
+
+@pytest.mark.parametrize("build, key", [(customer_features, "client_id"), (account_features, "account_id")])
+def test_snapshots_of_many_dates_are_dealt_out_before_they_are_reduced(spark, sf0001, build, key):
+    dates = [dt.date(2025, 10, 31), dt.date(2025, 11, 30)]
+    plan = build(typed_tables(spark, sf0001), dates)._jdf.queryExecution().optimizedPlan().toString()
+    assert f"RepartitionByExpression [{key}" in plan
