@@ -159,7 +159,7 @@ def test_histories_are_found_again_until_landing_tables_change(spark, tmp_path,
 
     from ledgerlens.plans.history import histories_root
 
-    base = shutil.copytree(sf0001, tmp_path / "landing")
+    base = shutil.copytree(sf0001, tmp_path / "landing", copy_function=shutil.copyfile)
     first = histories_root(spark, str(base))
     assert histories_root(spark, str(base)) == first != histories_root(spark, sf0001)
     spark.read.parquet(f"{sf0001}/loan.parquet").limit(3).toPandas().to_parquet(base / "loan.parquet")
