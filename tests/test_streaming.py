@@ -132,3 +132,13 @@ def test_client_flows_and_scoring_survive_restarts(spark, sf0001):
     want = requests.join(features, "account_id", "left")
     assert spark.read.schema(schema).parquet(f"{work}/scored").exceptAll(want.select(*schema.names)).count() == 0
     assert spark.read.parquet(f"{work}/scored").count() == requests.count()
+
+
+def test_state_is_kept_on_disk_and_the_session_stays_as_it_was(spark, sf0001):
+    store, work = "spark.sql.streaming.stateStore.providerClass", _landing_dir()
+    before = spark.conf.get(store, None)
+    table = ChangelogTable(spark, f"{work}/daily", ["account_id", "trans_date"])
+    ls.daily_summary_stream(ls.stream_table(spark, sf0001, "trans"), table, f"{work}/ck")
+    with open(f"{work}/ck/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get(store, None) == before
