@@ -115,7 +115,8 @@ def signatures(docs: DataFrame, id: str, text: str, shingle_words: int, bands: i
         node, hashes = TaskContext.get().partitionId() << 33, _WordHashes()
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1).to_pylist()
-            for low, high in chunks(texts):
+            # signing takes some thirty times the size of the texts that are signed together
+            for low, high in chunks(texts, 1 << 20):
                 if len(hashes) > 200_000:
                     hashes.clear()
                 own = texts[low:high]
