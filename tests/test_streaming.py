@@ -142,3 +142,12 @@ def test_state_is_kept_on_disk_and_the_session_stays_as_it_was(spark, sf0001):
     with open(f"{work}/ck/offsets/0") as offsets:
         assert "RocksDBStateStoreProvider" in offsets.read()
     assert spark.conf.get(store, None) == before
+
+
+def test_client_flows_keep_their_state_on_disk(spark, sf0001):
+    work = _landing_dir()
+    links = typed_tables(spark, sf0001).disp.select("client_id", "account_id").distinct()
+    table = ChangelogTable(spark, f"{work}/flows", ["client_id", "trans_date"])
+    ls.client_daily_flow_stream(ls.stream_table(spark, sf0001, "trans"), links, table, f"{work}/ck")
+    with open(f"{work}/ck/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
