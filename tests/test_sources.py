@@ -1,6 +1,7 @@
 """Delimited text, ingestion and feature-view reads."""
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -12,7 +13,7 @@ from ledgerlens.sources.catalog import save_named
 from ledgerlens.sources.delimited import holds_line_breaks, read_delimited, write_delimited
 from ledgerlens.sources.ingest import ingest
 from ledgerlens.sources.raw import RAW_SCHEMAS
-from ledgerlens.sources.store import path_exists, work_path
+from ledgerlens.sources.store import path_exists, replace_table, stored, work_path
 from ledgerlens.sources.typed import typed_tables
 
 
@@ -94,3 +95,16 @@ def test_saving_under_a_name_with_other_columns_fails(spark):
         save_named(spark.range(3).selectExpr("id AS other"), work_path(spark, "named"), "other_columns", "ids")
     replaced = save_named(spark.range(5), work_path(spark, "named"), "other_columns", "ids")
     assert replaced.count() == 5
+
+
+def test_stored_steps_take_less_room_than_plain_tables(spark):
+    df = spark.range(20_000).selectExpr(
+        "id", "concat_ws(' ', transform(sequence(1, 40), k -> cast(pmod(hash(id, k), 997) AS string))) AS text").coalesce(1)
+    kept, path = stored(df, "texts"), work_path(spark, "texts")
+    replace_table(df, path)
+
+    def size(table):
+        return sum(os.path.getsize(f.removeprefix("file://")) for f in table.inputFiles())
+
+    assert size(kept) < 0.8 * size(spark.read.parquet(path))
+    assert kept.exceptAll(df).count() == 0 and kept.count() == 20_000
