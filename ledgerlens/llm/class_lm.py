@@ -41,6 +41,8 @@ from ledgerlens.llm.frames import chunks, offsets, received, sent, stored
 END = b"\n"
 #: Letters at the end of a word that decide its unit, and what is added to each word's count.
 _TAIL, _ADDED = 3, 0.1
+#: Marks in ``word_marks``.
+_MARKS = 1 << 25
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -88,33 +90,52 @@ def _numbered_words(texts: list[bytes | None], numbers: _Numbers) -> tuple[np.nd
     return np.fromiter((numbers[w] for words in split for w in words), np.int64, starts[-1]), starts
 
 
-def numbered_texts(docs: DataFrame, words: list[bytes], endings: int, named: bool) -> DataFrame:
+def word_marks(words: DataFrame) -> np.ndarray:
+    """Bits that are set for each ``word``, and by chance for a few others; their number is fixed."""
+    mark = F.crc32("word") % _MARKS
+    rows = words.groupBy(F.shiftright(mark, 6).alias("cell")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (mark % 64).cast("int"))).alias("bits")).toArrow()
+    marks = np.zeros(_MARKS >> 6, np.int64)
+    marks[rows["cell"].to_numpy()] = rows["bits"].to_numpy()
+    return marks
+
+
+def _marked(words: Iterable[bytes], marks: np.ndarray) -> np.ndarray:
+    mark = np.fromiter((zlib.crc32(w) for w in words), np.int64) % _MARKS
+    return (marks[mark >> 6] >> (mark & 63) & 1).astype(bool)
+
+
+def numbered_texts(docs: DataFrame, words: list[bytes], endings: int, marks: np.ndarray | None) -> DataFrame:
     """Each text's words as 32-bit numbers, so that later passes need not split texts again.
 
     Words beyond ``words`` have the number of their ending, behind the words'
-    numbers.  With ``named``, the column ``others`` lists them in their order.
+    numbers.  Those with a mark in ``marks`` have it behind these once more, and
+    the column ``others`` lists them in their order.
     """
-    model = sent(docs.sparkSession, words)
+    model = sent(docs.sparkSession, (words, marks))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = received(model)
+        words, marks = received(model)
         numbers, known = _Numbers(words), np.arange(len(words))
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for low, high in chunks(texts):
                 numbers.fresh.clear()
                 flat, starts = _numbered_words(texts[low:high], numbers)
-                found = np.concatenate((known, len(words) + _endings(numbers.fresh, endings)))[flat].astype(np.int32)
+                fresh = len(words) + _endings(numbers.fresh, endings)
+                if marks is not None:
+                    fresh += endings * _marked(numbers.fresh, marks)
+                found = np.concatenate((known, fresh))[flat].astype(np.int32)
                 columns = [pa.Array.from_buffers(pa.binary(), high - low, [
                     None, pa.py_buffer((starts * 4).astype(np.int32)), pa.py_buffer(found)])]
-                if named:
-                    far = flat >= len(words)
+                if marks is not None:
+                    far = found >= len(words) + endings
                     ends = np.concatenate(([0], np.cumsum(far)))[starts].astype(np.int32)
                     names = pa.array(list(numbers.fresh), pa.binary()).take(pa.array(flat[far] - len(words)))
                     columns.append(pa.ListArray.from_arrays(pa.array(ends), names))
                 yield pa.RecordBatch.from_arrays(columns, ["numbers", "others"][:len(columns)])
 
-    schema = "numbers binary" + ", others array<binary>" * named
+    schema = "numbers binary" + ", others array<binary>" * (marks is not None)
     return stored(docs.select(F.col("text").cast("binary")).mapInArrow(number, schema), "numbered_texts")
 
 
@@ -238,24 +259,24 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[list[bytes], np.ndarra
     return [END, *words], np.array([ends, *map(found.get, words)], np.int64), bound
 
 
-def words_after_classes(texts: DataFrame, counts: DataFrame, unit: np.ndarray, carried: int, bound: int, least: int,
-                        before: Classes) -> DataFrame:
+def words_after_classes(texts: DataFrame, unit: np.ndarray, carried: int, least: int, before: Classes) -> DataFrame:
     """``unit, word, near``: how often each unit follows each class in numbered texts, as pairs ``before, n``.
 
     ``unit`` has that of each number: a carried word's own number, or behind
-    these numbers an ending, for all its rare words together.  Other words seen
-    ``least`` times or more, but less than ``bound``, have their ending's
-    number and are told apart by ``word``, which is null for the rest.
+    these numbers an ending, for all its rare words together.  Words that the
+    texts list by name have their ending's number and are told apart by
+    ``word``, which is null for the rest.  Those that turn out to be seen less
+    than ``least`` times count for their ending.
     """
-    kinds = np.concatenate((before.words, before.endings))
+    endings = len(before.endings)
+    kinds = np.concatenate((before.words, before.endings, before.endings))
     classes = int(kinds.max()) + 1
-    # words beyond the carried ones are all rare if the bound says so; else their counts must be looked up
-    named = bound > least
+    named = "others" in texts.columns
     model = sent(texts.sparkSession, (unit, kinds))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unit, kinds = received(model)
-        table = np.zeros(len(unit) * classes, np.int32)
+        table = np.zeros((carried + endings) * classes, np.int32)
 
         def rows(cells: np.ndarray, n: np.ndarray, names: pa.Array | None = None) -> pa.RecordBatch:
             what, near = np.divmod(cells, classes)
@@ -265,13 +286,13 @@ def words_after_classes(texts: DataFrame, counts: DataFrame, unit: np.ndarray, c
 
         for flat, held in _numbers_in(batches):
             near = np.concatenate((kinds[:1], kinds[flat[:-1]]))
-            here = flat < carried if named else slice(None)
+            here = flat < carried + endings if named else slice(None)
             np.add.at(table, unit[flat[here]] * classes + near[here], np.int32(1))
             if named:
                 names = held.column(1).flatten().dictionary_encode()
                 number = names.indices.to_numpy()
                 ending = np.zeros(len(names.dictionary), np.int64)
-                ending[number] = flat[~here]
+                ending[number] = unit[flat[~here]]
                 cells, n = np.unique(number.astype(np.int64) * classes + near[~here], return_counts=True)
                 what = cells // classes
                 yield rows(ending[what] * classes + cells % classes, n, names.dictionary.take(pa.array(what)))
@@ -280,15 +301,17 @@ def words_after_classes(texts: DataFrame, counts: DataFrame, unit: np.ndarray, c
             part = seen[at:at + (1 << 18)]
             yield rows(part, table[part])
 
-    found = texts.mapInArrow(count, "unit long, word binary, before long, n long")
-    found = stored(found.groupBy("unit", "word", "before").agg(F.sum("n").alias("n")), "words_after_classes")
-    clustered = counts.filter(F.col("n").between(least, bound - 1)).select("word", F.col("word").alias("own"))
-    others = found.filter(F.col("word").isNotNull()).join(clustered, "word", "left")
-    # an ending has at most two counts for a class: from words that tasks carry, and from others
-    return stored(
-        found.filter(F.col("word").isNull()).select("unit", "word", "before", "n")
-        .union(others.groupBy("unit", F.col("own").alias("word"), "before").agg(F.sum("n").alias("n")))
-        .groupBy("unit", "word").agg(F.collect_list(F.struct("before", "n")).alias("near")), "units")
+    # all rows of a unit meet once, so that its total needs no other table
+    found = stored(
+        texts.mapInArrow(count, "unit long, word binary, before long, n long").repartition("unit", "word")
+        .groupBy("unit", "word", "before").agg(F.sum("n").alias("n"))
+        .groupBy("unit", "word").agg(F.collect_list(F.struct("before", "n")).alias("near"), F.sum("n").alias("total")),
+        "words_after_classes")
+    own = F.when(F.col("word").isNull(), F.col("unit") < carried).otherwise(F.col("total") >= least)
+    shared = found.filter(~own).select("unit", F.inline("near")).groupBy("unit", "before").agg(F.sum("n").alias("n"))
+    shared = shared.groupBy("unit").agg(F.collect_list(F.struct("before", "n")).alias("near"))
+    return found.filter(own).select("unit", "word", "near").union(
+        stored(shared.select("unit", F.lit(None).cast("binary").alias("word"), "near"), "endings_after_classes"))
 
 
 def class_worth(table: np.ndarray) -> np.ndarray:
@@ -373,18 +396,20 @@ def learn_classes(training: DataFrame, classes: int = 64, own_units: int = 512,
     own = seen >= least
     own[0] = True
     first = int(own[:own_units].sum())
-    texts = numbered_texts(training, words, tail_units, bound > least)
+    # words beyond the carried ones are all rare if the bound says so; else those that aren't are told apart by name
+    marks = word_marks(counts.filter(F.col("n").between(least, bound - 1))) if bound > least else None
+    texts = numbered_texts(training, words, tail_units, marks)
     ends = _endings(words, tail_units)
     tails = np.arange(tail_units)
-    pairs = unit_pairs(texts, np.concatenate((np.arange(first), first + ends[first:], first + tails)))
+    pairs = unit_pairs(texts, np.concatenate((np.arange(first), first + ends[first:], first + tails, first + tails)))
     member = exchange_classes(pairs, classes)
     dealt = np.eye(classes, dtype=np.int64)[member]
     table = dealt.T @ pairs @ dealt
     found = Classes(np.concatenate((member[:first], member[first:][ends[first:]])), member[first:])
-    unit = np.concatenate((np.where(own, np.arange(len(words)), len(words) + ends), len(words) + tails))
+    unit = np.concatenate((np.where(own, np.arange(len(words)), len(words) + ends), len(words) + tails, len(words) + tails))
     for _ in range(rounds):
         before = found
-        after = words_after_classes(texts, counts, unit, len(words), bound, least, before)
+        after = words_after_classes(texts, unit, len(words), least, before)
         placed, table = exchange_words(after, table, member[:first], sweeps)
         carried = placed.filter(F.col("word").isNull()).select("unit", "class").toArrow()
         place = np.concatenate((before.words, before.endings))
@@ -467,9 +492,15 @@ def scored_by(learned: ClassModel, docs: DataFrame) -> DataFrame:
     scored = stored(docs.select("id", F.col("text").cast("binary")).mapInArrow(score, schema), "scored")
     before, kind = (x.ravel() for x in np.indices(worth_of.shape))
     by_class = F.broadcast(spark.createDataFrame(pa.table({"before": before, "class": kind, "own_moved": worth_of.ravel()})))
+    # one table of both, so that the texts' words are joined once
+    known_words = (
+        learned.counts.select("word", F.col("n").alias("count"), F.lit(None).cast("long").alias("class"))
+        .union(learned.others.select("word", F.lit(None).cast("long"), "class"))
+        .groupBy("word").agg(F.max("count").alias("count"), F.max("class").alias("class"))
+    )
     looked_up = (
         scored.filter(F.col("word").isNotNull()).select("row", "word", "before", "n", "moved")
-        .join(learned.counts.withColumnRenamed("n", "count"), "word", "left").join(learned.others, "word", "left")
+        .join(known_words, "word", "left")
         .join(by_class, ["before", "class"], "left").groupBy("row")
         .agg(F.sum(F.when(F.col("count").isNotNull(), F.col("n")).otherwise(0)).alias("rare_known"),
              F.sum(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + F.lit(_ADDED))).alias("rare_worth"),

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from ledgerlens.llm.class_lm import learn_classes, scored_by
+from ledgerlens.llm.class_lm import END, learn_classes, numbered_texts, scored_by, vocabulary, word_marks
 from tests.llm import brute
 from tests.llm.texts import DOCUMENTS, frame
 
@@ -47,3 +47,13 @@ def test_words_beyond_the_first_exchange_find_their_kind(spark):
     kinds_in = Counter((int(c), w[:1]) for w, c in zip(model.words[1:], model.classes.words[1:]))
     assert sum(kinds_in.values()) == 300
     assert sum(min(kinds_in[c, b"a"], kinds_in[c, b"b"]) for c in range(3)) <= 3
+
+
+def test_rare_words_are_not_listed_by_name(spark):
+    """Only words that may get a class of their own are told apart in later passes; the rest go by their ending."""
+    rows = [(k, f"often Often other{k % 2} once{k}") for k in range(6)]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    marks = word_marks(vocabulary(docs).filter("n >= 3"))
+    texts = numbered_texts(docs, [END], 20, marks)
+    listed = Counter(bytes(w) for r in texts.collect() for w in r["others"])
+    assert listed == {b"often": 12, b"other0": 3, b"other1": 3}
